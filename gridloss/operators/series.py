@@ -35,6 +35,13 @@ SPLIT_ROWS_CONF = "gridloss.series.splitRows"
 Builder = Callable[[WindowSpec], dict[str, Column]]
 
 
+def _apply(rows: DataFrame, build: Builder | list[Builder], w: WindowSpec) -> DataFrame:
+    """Apply one builder, or several in turn when later columns window over earlier ones."""
+    for b in build if isinstance(build, list) else [build]:
+        rows = rows.withColumns(b(w))
+    return rows
+
+
 def _split_rows(df: DataFrame, split_rows: int | None) -> int:
     if split_rows:
         return int(split_rows)
@@ -82,7 +89,7 @@ def _chunks(hot_rows: DataFrame, entity: str, order: str, split: int, lookback:
 def series_frame(
     df: DataFrame,
     entity: str,
-    build: Builder,
+    build: Builder | list[Builder],
     order: str = "timestamp",
     lookback: int = WEEK_ROWS,
     split_rows: int | None = None,
@@ -90,8 +97,9 @@ def series_frame(
 ) -> DataFrame:
     """Add the columns ``build(w)`` returns, with ``w`` ordered by ``order`` per ``entity``.
 
-    ``lookback`` is the longest frame or lag the builder uses, in rows.  Rows
-    must be unique per (entity, order).
+    ``lookback`` is the longest frame or lag the builders use, in rows; a
+    later builder that windows over an earlier builder's columns adds its own
+    frame to that reach.  Rows must be unique per (entity, order).
     """
     split = _split_rows(df, split_rows)
     cols = df.columns
@@ -121,9 +129,11 @@ def series_frame(
     )
     rows = cold.unionByName(expanded)
     w = Window.partitionBy(entity, "_chunk").orderBy(order)
-    return rows.withColumns(build(w)).where(~F.col("_halo")).drop("_chunk", "_halo")
+    return _apply(rows, build, w).where(~F.col("_halo")).drop("_chunk", "_halo")
 
 
-def series_frame_plain(df: DataFrame, entity: str, build: Builder, order: str = "timestamp") -> DataFrame:
+def series_frame_plain(
+    df: DataFrame, entity: str, build: Builder | list[Builder], order: str = "timestamp"
+) -> DataFrame:
     """The same columns with one window per whole entity (no splitting)."""
-    return df.withColumns(build(Window.partitionBy(entity).orderBy(order)))
+    return _apply(df, build, Window.partitionBy(entity).orderBy(order))
