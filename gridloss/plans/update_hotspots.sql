@@ -17,14 +17,14 @@ WITH rep AS (
     count_if(incident_date >= TIMESTAMPTZ '2025-04-01 00:00:00+00' - INTERVAL 30 DAY) AS n30,
     count_if(incident_date >= TIMESTAMPTZ '2025-04-01 00:00:00+00' - INTERVAL 90 DAY) AS n90,
     sum(coalesce(estimated_loss_usd, 0.0e0)) AS loss, max(incident_date) AS last,
-    arg_min(latitude, (created_at, report_id)) AS lat, arg_min(longitude, (created_at, report_id)) AS lng
+    arg_min({'lat': latitude, 'lng': longitude}, (created_at, report_id)) AS first_site
   FROM inc WHERE district IS NOT NULL AND district <> '' AND province IS NOT NULL AND province <> ''
   GROUP BY district, province
 )
 SELECT coalesce(h.district, c.district) AS district, coalesce(h.province, c.province) AS province,
   coalesce(h.area_name, c.area_name) AS area_name,
-  CASE WHEN h.district IS NULL THEN c.lat::DECIMAL(10, 8) ELSE h.center_latitude END AS center_latitude,
-  CASE WHEN h.district IS NULL THEN c.lng::DECIMAL(11, 8) ELSE h.center_longitude END AS center_longitude,
+  CASE WHEN h.district IS NULL THEN c.first_site.lat::DECIMAL(10, 8) ELSE h.center_latitude END AS center_latitude,
+  CASE WHEN h.district IS NULL THEN c.first_site.lng::DECIMAL(11, 8) ELSE h.center_longitude END AS center_longitude,
   CASE WHEN h.district IS NULL THEN NULL ELSE h.radius_km END AS radius_km,
   CASE WHEN c.n IS NULL THEN h.total_incidents ELSE coalesce(h.total_incidents, 0) + c.n END::BIGINT AS total_incidents,
   CASE WHEN c.n IS NULL THEN h.incidents_last_30_days ELSE c.n30 END::BIGINT AS incidents_last_30_days,
