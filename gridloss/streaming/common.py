@@ -69,4 +69,10 @@ def run_available(writer) -> None:
 
 
 def source_path(root: str, name: str) -> str:
-    return os.path.join(root, f"{name}.parquet")
+    """Stream source path of a stored table.
+
+    A file stream source needs a folder or a glob, while a table may be a
+    single Parquet file; the bracketed glob matches exactly ``<name>.parquet``
+    either way.
+    """
+    return os.path.join(root, f"{name}.[p]arquet")
