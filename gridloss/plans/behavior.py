@@ -18,7 +18,8 @@ KEY = bo.KEY
 
 
 def telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return collapse_telemetry(Tables(spark, root).transformer_readings)
+    """Collapsed telemetry with the electrical columns the behaviour features use."""
+    return collapse_telemetry(Tables(spark, root).transformer_readings, [bo.I, bo.V])
 
 
 def _series(spark: SparkSession, root: str) -> DataFrame:

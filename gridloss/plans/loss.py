@@ -17,8 +17,9 @@ from gridloss.sources.tables import Tables
 RULE_MODEL_VERSION = "loss_rule_v1"
 
 
-def telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return collapse_telemetry(Tables(spark, root).transformer_readings)
+def telemetry(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Collapsed telemetry carrying only ``columns`` besides the keys."""
+    return collapse_telemetry(Tables(spark, root).transformer_readings, columns)
 
 
 def meter_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +28,7 @@ def meter_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def energy_balance(spark: SparkSession, root: str) -> DataFrame:
-    return bal.energy_balance(telemetry(spark, root), meter_rollup(spark, root))
+    return bal.energy_balance(telemetry(spark, root, ["loss_ratio"]), meter_rollup(spark, root))
 
 
 def loss_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +40,7 @@ def loss_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loss_rule_score(spark: SparkSession, root: str) -> DataFrame:
-    return bal.loss_rule_score(telemetry(spark, root))
+    return bal.loss_rule_score(telemetry(spark, root, ["total_meter_consumption_kwh"]))
 
 
 def transformer_loss_scores(spark: SparkSession, root: str) -> DataFrame:
