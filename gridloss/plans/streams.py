@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import os
+
+from gridloss.plans.models import fit_loss_model
 from gridloss.session import run_dir
 from gridloss.streaming import hotspots as hotspot_stream
-from gridloss.streaming import meter_detection
+from gridloss.streaming import loss_scoring, meter_detection
 
 
 def stream_meter_detection(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -24,3 +27,13 @@ def stream_hotspots(spark: SparkSession, root: str, store: str | None = None) ->
     store = store or run_dir(spark, "hotspot-stream")
     hotspot_stream.run(spark, root, store)
     return hotspot_stream.results(spark, root, store)
+
+
+def stream_loss_scoring(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Train the loss model, then score the telemetry stream with it and the rule."""
+    store = store or run_dir(spark, "loss-stream")
+    model_path = os.path.join(store, "models", "loss_forest")
+    if not os.path.exists(model_path.removeprefix("file:")):
+        fit_loss_model(spark, root, store)
+    loss_scoring.run(spark, root, os.path.join(store, "stream"), model_path)
+    return loss_scoring.results(spark, os.path.join(store, "stream"))

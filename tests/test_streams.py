@@ -69,3 +69,35 @@ def test_hotspot_stream_equals_one_batch(spark, sf01, workdir):
 def test_registered_stream_queries_run(spark, sf001, workdir):
     assert streams.stream_meter_detection(spark, sf001, store=os.path.join(workdir, "a")).count() > 0
     assert streams.stream_hotspots(spark, sf001, store=os.path.join(workdir, "b")).count() > 0
+
+
+def test_loss_stream_same_for_any_batching_and_restart(spark, sf01, workdir):
+    from gridloss.plans.models import fit_loss_model
+    from gridloss.streaming import loss_scoring
+
+    fit_loss_model(spark, sf01, workdir)
+    model_path = os.path.join(workdir, "models", "loss_forest")
+    one = os.path.join(workdir, "one")
+    loss_scoring.run(spark, sf01, one, model_path)
+    whole = loss_scoring.results(spark, one)
+
+    src = _split_into_files(spark, sf01, "transformer_readings", ["created_at", "timestamp", "transformer_id"], 3,
+                            os.path.join(workdir, "tel_in"))
+    live = os.path.join(workdir, "tel_live")
+    os.makedirs(live)
+    many = os.path.join(workdir, "many")
+    os.rename(os.path.join(src, "part0"), os.path.join(live, "part0"))
+    loss_scoring.run(spark, sf01, many, model_path, readings_path=os.path.join(live, "*"))
+    for i in (1, 2):
+        os.rename(os.path.join(src, f"part{i}"), os.path.join(live, f"part{i}"))
+    loss_scoring.run(spark, sf01, many, model_path, readings_path=os.path.join(live, "*"))
+    split = loss_scoring.results(spark, many)
+
+    total = spark.read.parquet(os.path.join(sf01, "transformer_readings.parquet")).count()
+    assert whole.count() == total
+    assert _same(whole, split)
+    used = {r[0] for r in whole.select("model_used").distinct().collect()}
+    assert used == {"trained_random_forest", "rule_based_fallback"}
+    # repeats are late and never scored by the model
+    assert whole.where("is_late AND model_used = 'trained_random_forest'").count() == 0
+    assert whole.where("is_late").count() > 0
