@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gridloss.config import DAY_ROWS, LOSS_RULE, WEEK_ROWS, LossRule
 from gridloss.functions import rules
 from gridloss.functions.calendar import calendar_columns
-from gridloss.functions.rolling import full_mean, series_window
+from gridloss.functions.rolling import full_mean
+from gridloss.operators.series import series_frame
 
 KEY = ["transformer_id", "timestamp"]
 
@@ -136,14 +137,16 @@ LOSS_FEATURES = [
 ]
 
 
-def loss_features(balance: DataFrame, rule: LossRule = LOSS_RULE) -> DataFrame:
+def loss_features(
+    balance: DataFrame, rule: LossRule = LOSS_RULE, keep_incomplete: bool = False
+) -> DataFrame:
     """Feature rows of the loss model.
 
     Calendar fields plus 24- and 168-row rolling means per transformer of the
     telemetry's own loss ratio and of supply.  Rows without full windows are
-    dropped last, so a transformer's first 167 rows never appear.
+    dropped last, so a transformer's first 167 rows never appear; with
+    ``keep_incomplete=True`` they stay, flagged by ``complete``.
     """
-    w = series_window("transformer_id")
     cal = calendar_columns("timestamp")
     df = balance.select(
         *KEY,
@@ -155,15 +158,26 @@ def loss_features(balance: DataFrame, rule: LossRule = LOSS_RULE) -> DataFrame:
             "hour": cal["hour"],
             "weekday": cal["weekday"],
             "is_peak_hour": cal["is_peak_hour"],
+            "loss_label": rules.loss_label("loss_ratio", rule),
+        }
+    )
+
+    def build(w):
+        return {
             "loss_ratio_24h_avg": full_mean("loss_ratio", w, DAY_ROWS),
             "loss_ratio_7d_avg": full_mean("loss_ratio", w, WEEK_ROWS),
             "supply_24h_avg": full_mean("energy_supplied_kwh", w, DAY_ROWS),
-            "loss_label": rules.loss_label("loss_ratio", rule),
         }
+
+    df = series_frame(df, "transformer_id", build).select(
+        *KEY, "energy_supplied_kwh", "energy_consumed_kwh", "loss_ratio", "hour", "weekday",
+        "is_peak_hour", "loss_ratio_24h_avg", "loss_ratio_7d_avg", "supply_24h_avg", "loss_label",
     )
     complete = (
         F.col("loss_ratio_24h_avg").isNotNull()
         & F.col("loss_ratio_7d_avg").isNotNull()
         & F.col("supply_24h_avg").isNotNull()
     )
+    if keep_incomplete:
+        return df.withColumn("complete", complete)
     return df.where(complete)

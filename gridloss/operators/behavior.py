@@ -94,15 +94,29 @@ def _third_stage(w) -> dict[str, Column]:
     return {"load_pattern_stability": full_std("current_deviation_pct", w, DAY_ROWS)}
 
 
-def electrical_series(telemetry: DataFrame) -> DataFrame:
-    """Every windowed behaviour column of every collapsed telemetry row."""
+def electrical_series(telemetry: DataFrame, with_off_peak_mean: bool = False) -> DataFrame:
+    """Every windowed behaviour column of every collapsed telemetry row; optionally
+    also the whole-history mean current outside off-peak hours, from the same stage."""
     base = telemetry.select(*KEY, I, V)
-    return series_frame(
+    whole = None
+    if with_off_peak_mean:
+        day = ~is_off_peak("timestamp")
+        whole = {
+            "_op_sum": F.when(day, F.col(I)),
+            "_op_n": F.when(day & F.col(I).isNotNull(), 1).otherwise(0),
+        }
+    out = series_frame(
         base,
         "transformer_id",
         [_first_stage, _second_stage, _third_stage],
         lookback=WEEK_ROWS + STABILITY_REACH,
+        whole=whole,
     )
+    if with_off_peak_mean:
+        out = out.withColumn(
+            "_off_peak_mean", F.when(F.col("_op_n") > 0, F.col("_op_sum") / F.col("_op_n"))
+        ).drop("_op_sum", "_op_n")
+    return out
 
 
 def off_peak_mean(telemetry: DataFrame) -> DataFrame:
@@ -120,11 +134,10 @@ def off_peak_ratio_column(mean: str = "_off_peak_mean") -> Column:
 def behavior_features(telemetry: DataFrame, transformers: DataFrame) -> DataFrame:
     """The full behaviour feature table; rows without both 24-row means are dropped last."""
     cal = calendar_columns("timestamp")
-    series = electrical_series(telemetry)
+    series = electrical_series(telemetry, with_off_peak_mean=True)
     capacity = transformers.select("transformer_id", "capacity_kva")
     df = (
-        series.join(off_peak_mean(telemetry), "transformer_id", "left")
-        .join(capacity, "transformer_id", "left")
+        series.join(capacity, "transformer_id", "left")
         .withColumns({n: cal[n] for n in ("hour", "weekday", "is_peak_hour", "is_off_peak")})
         .withColumns(load_columns())
         .withColumn("off_peak_current_ratio", off_peak_ratio_column())

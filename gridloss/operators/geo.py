@@ -220,6 +220,8 @@ def map_feed(incident_points: DataFrame, alert_points: DataFrame) -> DataFrame:
     both = incident_points.select(*shared).unionByName(
         alert_points.withColumn("report_id", F.lit(None).cast("long")).select(*shared)
     )
+    # both inputs are whole jobs; write their union once instead of recomputing it
+    both = both.checkpoint()
     kind = F.when(F.col("type") == "incident", 0).otherwise(1)
     order = [F.desc("date"), kind.asc(), F.asc("report_id"), F.asc("transformer_id")]
     counts = both.agg(

@@ -38,7 +38,13 @@ def screen_posts(validated: DataFrame, meters: DataFrame, stored: DataFrame) ->
     earlier post (by received_at, then post_id).
     """
     known = meters.select("meter_id", F.lit(True).alias("_known"))
-    seen = stored.select(*KEY).distinct().withColumn("_stored", F.lit(True))
+    # look up only the posted keys in the stored table: the semi-join keeps the
+    # big side streaming and the result is bounded by the number of posts
+    posted = validated.where(F.col("reject_reason").isNull()).select(*KEY).distinct()
+    seen = (
+        stored.select(*KEY).join(posted, KEY, "left_semi").distinct()
+        .withColumn("_stored", F.lit(True))
+    )
     df = validated.join(known, "meter_id", "left").join(seen, KEY, "left")
     valid = F.col("reject_reason").isNull()
     candidate = valid & F.col("_known").isNotNull() & F.col("_stored").isNull()

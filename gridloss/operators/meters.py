@@ -194,11 +194,14 @@ METER_FEATURE_COLUMNS = [
 ]
 
 
-def meter_features(readings: DataFrame, limits: MeterLimits = METER_LIMITS) -> DataFrame:
-    """Full per-reading feature table; readings without a 24-row mean are dropped last.
+def meter_features(
+    readings: DataFrame, limits: MeterLimits = METER_LIMITS, keep_warmup: bool = False
+) -> DataFrame:
+    """Full per-reading feature table; readings without a 24-row mean are dropped last
+    (``keep_warmup=True`` keeps them, for jobs that score every reading).
 
     Whole-history and window values see the dropped rows.  The weekend ratio
-    is a per-meter aggregate joined back on ``meter_id``.
+    comes out of the same window stage as the rolling columns.
     """
     cal = calendar_feature_columns()
     base = readings.select(
@@ -216,13 +219,23 @@ def meter_features(readings: DataFrame, limits: MeterLimits = METER_LIMITS) -> D
         cols.update(change_columns(w))
         return cols
 
-    featured = series_frame(base, "meter_id", build)
-    ratio = weekend_weekday_ratio(readings)
-    return (
-        featured.where(F.col("consumption_24h_avg").isNotNull())
-        .join(ratio, "meter_id", "left")
-        .select(*METER_FEATURE_COLUMNS)
+    k = F.col(KWH)
+    weekend = F.col("is_weekend") == 1
+    whole = {
+        "_we_sum": F.when(weekend, k),
+        "_we_n": F.when(weekend & k.isNotNull(), 1).otherwise(0),
+        "_wd_sum": F.when(~weekend, k),
+        "_wd_n": F.when(~weekend & k.isNotNull(), 1).otherwise(0),
+    }
+    featured = series_frame(base, "meter_id", build, whole=whole)
+    ratio = _ratio(
+        F.when(F.col("_we_n") > 0, F.col("_we_sum") / F.col("_we_n")),
+        F.when(F.col("_wd_n") > 0, F.col("_wd_sum") / F.col("_wd_n")),
     )
+    featured = featured.withColumn("weekend_weekday_ratio", ratio)
+    if not keep_warmup:
+        featured = featured.where(F.col("consumption_24h_avg").isNotNull())
+    return featured.select(*METER_FEATURE_COLUMNS)
 
 
 # ---- findings and scores ---------------------------------------------------

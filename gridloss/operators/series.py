@@ -94,9 +94,16 @@ def series_frame(
     lookback: int = WEEK_ROWS,
     split_rows: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    whole: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add the columns ``build(w)`` returns, with ``w`` ordered by ``order`` per ``entity``.
 
+    ``whole`` maps names to expressions summed over all rows of the entity
+    (use ``when(cond, 1).otherwise(0)`` for counts).  They come out of the
+    same window stage - a whole-chunk frame - and, for split entities, from a
+    per-entity aggregate of at most ``total / split_rows`` rows that is
+    broadcast, so no second shuffle of the rows is needed.
+
     ``lookback`` is the longest frame or lag the builders use, in rows; a
     later builder that windows over an earlier builder's columns adds its own
     frame to that reach.  Rows must be unique per (entity, order).
@@ -129,11 +136,35 @@ def series_frame(
     )
     rows = cold.unionByName(expanded)
     w = Window.partitionBy(entity, "_chunk").orderBy(order)
-    return _apply(rows, build, w).where(~F.col("_halo")).drop("_chunk", "_halo")
+    out = _apply(rows, build, w)
+    if whole:
+        totals = hot_rows.groupBy(entity).agg(
+            *[F.sum(expr).alias(f"_t_{name}") for name, expr in whole.items()]
+        ).withColumn("_split", F.lit(True))
+        out = out.join(F.broadcast(totals), entity, "left")
+        chunk = Window.partitionBy(entity, "_chunk")
+        out = out.withColumns(
+            {
+                name: F.when(F.col("_split").isNotNull(), F.col(f"_t_{name}")).otherwise(
+                    F.sum(F.when(~F.col("_halo"), expr)).over(chunk)
+                )
+                for name, expr in whole.items()
+            }
+        ).drop("_split", *[f"_t_{name}" for name in whole])
+    return out.where(~F.col("_halo")).drop("_chunk", "_halo")
 
 
 def series_frame_plain(
-    df: DataFrame, entity: str, build: Builder | list[Builder], order: str = "timestamp"
+    df: DataFrame,
+    entity: str,
+    build: Builder | list[Builder],
+    order: str = "timestamp",
+    whole: dict[str, Column] | None = None,
 ) -> DataFrame:
     """The same columns with one window per whole entity (no splitting)."""
-    return _apply(df, build, Window.partitionBy(entity).orderBy(order))
+    out = _apply(df, build, Window.partitionBy(entity).orderBy(order))
+    if whole:
+        out = out.withColumns(
+            {name: F.sum(expr).over(Window.partitionBy(entity)) for name, expr in whole.items()}
+        )
+    return out

@@ -13,7 +13,7 @@ from gridloss.config import AS_OF
 from gridloss.operators import geo
 from gridloss.operators import incidents as inc
 from gridloss.plans.behavior import behavior_alerts
-from gridloss.session import run_dir
+from gridloss.session import checkpoint_dir, run_dir
 from gridloss.sources import sinks
 from gridloss.sources.tables import Tables
 
@@ -133,6 +133,7 @@ def alert_map_points(
 
 
 def map_feed(spark: SparkSession, root: str, days: int = 30, as_of: datetime = AS_OF) -> DataFrame:
+    checkpoint_dir(spark)
     return geo.map_feed(
         incident_map_points(spark, root, days, as_of), alert_map_points(spark, root, days, as_of)
     )

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloss.operators import meters as mo
+from gridloss.session import checkpoint_dir
 from gridloss.sources.tables import Tables
 
 
@@ -63,7 +64,10 @@ def score_meter_theft(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meter_weak_labels(spark: SparkSession, root: str) -> DataFrame:
-    features = meter_features(spark, root)
+    """Feature rows feed both the per-meter scores and the labelled rows, so
+    they are checkpointed once instead of being windowed twice."""
+    checkpoint_dir(spark)
+    features = meter_features(spark, root).checkpoint()
     return mo.meter_weak_labels(features, mo.score_meter_theft(features))
 
 

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloss.functions import rules
+from gridloss.operators import balance as bal
 from gridloss.operators import behavior as bo
 from gridloss.operators import ml
 from gridloss.operators import meters as mo
@@ -130,28 +132,26 @@ def feature_importance(spark: SparkSession, root: str, store: str | None = None)
 
 
 def predict_meter(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Model scores where a reading has full history, the rule elsewhere."""
+    """Model scores where a reading has full history, the rule elsewhere.
+
+    One pass: the feature table keeps its warm-up rows, the model and the rule
+    both score it, and each row takes the answer its history allows.
+    """
     store = store or run_dir(spark, "meter-model")
     path = os.path.join(store, "models", "meter_forest")
     if not os.path.exists(path.removeprefix("file:")):
         train_meter_model(spark, root, store)
     model = PipelineModel.load(path)
-    readings = meter_plans._readings(spark, root)
-    features = meter_plans.meter_features(spark, root)
+    features = mo.meter_features(meter_plans._readings(spark, root), keep_warmup=True)
+    rule = rules.meter_rule("energy_consumed_kwh", "expected_consumption_kwh", "voltage_v", "current_a")
     p = ml.prob_of()
-    by_model = model.transform(features).select(
-        *METER_KEY,
-        F.round(p, 3).alias("m_p"), (p > 0.5).alias("m_t"), (p > 0.3).alias("m_a"),
-    )
-    rule = mo.meter_rule_score(readings)
-    pct = mo.consumption_deviation(readings).select(*METER_KEY, "consumption_deviation_pct")
-    j = rule.join(by_model, METER_KEY, "left").join(pct, METER_KEY)
-    use_model = F.col("m_p").isNotNull()
-    return j.select(
+    scored = model.transform(features.withColumn("_rule", rule))
+    use_model = F.col("consumption_24h_avg").isNotNull()
+    return scored.select(
         *METER_KEY,
-        F.when(use_model, F.col("m_p")).otherwise(F.col("theft_probability")).alias("theft_probability"),
-        F.when(use_model, F.col("m_t")).otherwise(F.col("theft_detected")).alias("theft_detected"),
-        F.when(use_model, F.col("m_a")).otherwise(F.col("anomaly_detected")).alias("anomaly_detected"),
+        F.when(use_model, F.round(p, 3)).otherwise(F.col("_rule.theft_probability")).alias("theft_probability"),
+        F.when(use_model, p > 0.5).otherwise(F.col("_rule.theft_detected")).alias("theft_detected"),
+        F.when(use_model, p > 0.3).otherwise(F.col("_rule.anomaly_detected")).alias("anomaly_detected"),
         F.round("consumption_deviation_pct", 2).alias("consumption_deviation_pct"),
         F.when(use_model, "ml_model").otherwise("rule_based").alias("model_used"),
     )
@@ -194,23 +194,26 @@ def train_loss_model(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def predict_loss(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Model scores for hours with full 168-row history, the loss rule for the rest."""
+    """Model scores for hours with full 168-row history, the loss rule for the rest.
+
+    One pass over the balance: features keep their incomplete rows, and both
+    the model and the rule score every row.
+    """
     store = store or run_dir(spark, "loss-model")
     path = os.path.join(store, "models", "loss_forest")
     if not os.path.exists(path.removeprefix("file:")):
         fit_loss_model(spark, root, store)
     model = PipelineModel.load(path)
+    feats = bal.loss_features(loss_plans.energy_balance(spark, root), keep_incomplete=True)
+    r = rules.loss_ratio("energy_supplied_kwh", "energy_consumed_kwh")
+    feats = feats.withColumn("_r", r).withColumn("_rule_p", rules.loss_probability("_r"))
     p = ml.prob_of()
-    by_model = model.transform(loss_plans.loss_features(spark, root)).select(
-        *LOSS_KEY, F.round(p, 3).alias("m_p"), (p > 0.5).alias("m_t")
-    )
-    rule = loss_plans.transformer_loss_scores(spark, root)
-    use_model = F.col("m_p").isNotNull()
-    return rule.join(by_model, LOSS_KEY, "left").select(
+    use_model = F.col("complete")
+    return model.transform(feats).select(
         *LOSS_KEY,
-        "loss_ratio",
-        F.when(use_model, F.col("m_p")).otherwise(F.col("theft_probability")).alias("theft_probability"),
-        F.when(use_model, F.col("m_t")).otherwise(F.col("theft_detected")).alias("theft_detected"),
+        F.round("_r", 4).alias("loss_ratio"),
+        F.when(use_model, F.round(p, 3)).otherwise(F.round("_rule_p", 3)).alias("theft_probability"),
+        F.when(use_model, p > 0.5).otherwise(F.col("_rule_p") > 0.6).alias("theft_detected"),
         F.when(use_model, "trained_random_forest").otherwise("rule_based_fallback").alias("model_used"),
     )
 

@@ -32,8 +32,11 @@ def test_split_series_equals_whole_series(spark, sf01):
             "l24": F.lag("energy_consumed_kwh", 24).over(w),
         }
 
-    split = series_frame(readings, "meter_id", build, split_rows=400)
-    whole = series_frame_plain(readings, "meter_id", build)
+    sums = {"total": F.col("energy_consumed_kwh"), "rows": F.lit(1)}
+    split = series_frame(readings, "meter_id", build, split_rows=400, whole=sums)
+    whole = series_frame_plain(readings, "meter_id", build, whole=sums)
+    split = split.withColumn("total", F.round("total", 6))
+    whole = whole.withColumn("total", F.round("total", 6))
     diff = split.exceptAll(whole).count() + whole.exceptAll(split).count()
     assert split.count() == readings.count()
     assert diff == 0
