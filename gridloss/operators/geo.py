@@ -32,14 +32,22 @@ def location_labels(transformers: DataFrame) -> DataFrame:
 
 def location_summary_stats(transformers: DataFrame, hotspots: DataFrame) -> DataFrame:
     """One row: coordinate coverage of transformers and hotspots by stored risk level."""
-    t = transformers.agg(
-        F.count(F.lit(1)).alias("total_transformers"),
-        F.count_if(labels.has_coordinates()).alias("transformers_with_coordinates"),
+    # both tables in one aggregate: one row out, no join
+    rows = transformers.select(
+        F.lit(True).alias("_t"),
+        labels.has_coordinates().alias("_located"),
+        F.lit(None).cast("string").alias("_risk"),
+    ).unionByName(
+        hotspots.select(
+            F.lit(False).alias("_t"), F.lit(False).alias("_located"), F.col("risk_level").alias("_risk")
+        )
     )
-    h = hotspots.agg(
-        F.count(F.lit(1)).alias("total_hotspots"),
-        F.count_if(F.col("risk_level") == "critical").alias("critical_hotspots"),
-        F.count_if(F.col("risk_level") == "high").alias("high_risk_hotspots"),
+    t = rows.agg(
+        F.count_if(F.col("_t")).alias("total_transformers"),
+        F.count_if(F.col("_t") & F.col("_located")).alias("transformers_with_coordinates"),
+        F.count_if(~F.col("_t")).alias("total_hotspots"),
+        F.count_if(~F.col("_t") & (F.col("_risk") == "critical")).alias("critical_hotspots"),
+        F.count_if(~F.col("_t") & (F.col("_risk") == "high")).alias("high_risk_hotspots"),
     )
     coverage = F.when(
         F.col("total_transformers") > 0,
@@ -49,7 +57,7 @@ def location_summary_stats(transformers: DataFrame, hotspots: DataFrame) -> Data
             1,
         ).cast("double"),
     ).otherwise(F.lit(0.0))
-    return t.crossJoin(h).select(
+    return t.select(
         "total_transformers",
         "transformers_with_coordinates",
         coverage.alias("coverage_percentage"),
@@ -224,12 +232,12 @@ def map_feed(incident_points: DataFrame, alert_points: DataFrame) -> DataFrame:
     both = both.checkpoint()
     kind = F.when(F.col("type") == "incident", 0).otherwise(1)
     order = [F.desc("date"), kind.asc(), F.asc("report_id"), F.asc("transformer_id")]
-    counts = both.agg(
-        F.count_if(F.col("type") == "incident").alias("incident_count"),
-        F.count_if(F.col("type") == "alert").alias("alert_count"),
-    )
-    ranked = global_position(both, order, "position")
-    return ranked.crossJoin(counts).select("position", *shared, "incident_count", "alert_count")
+    totals = {
+        "incident_count": F.when(F.col("type") == "incident", 1).otherwise(0).cast("long"),
+        "alert_count": F.when(F.col("type") == "alert", 1).otherwise(0).cast("long"),
+    }
+    ranked = global_position(both, order, "position", totals)
+    return ranked.select("position", *shared, "incident_count", "alert_count")
 
 
 def incidents_since(incidents: DataFrame, days: int | None, as_of: datetime) -> DataFrame:

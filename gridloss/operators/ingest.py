@@ -164,20 +164,24 @@ def purge_plan(tables: dict[str, DataFrame], removed_ids: DataFrame) -> dict[str
 
 
 def purge_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """One row per table: rows before, removed and after (repeated rows counted each time)."""
+    """One row per table: rows before, removed and after (repeated rows counted each time).
+
+    Every table contributes one marker row per stored row to a single
+    aggregate; the markers carry no columns, so only row counts are read.
+    """
     parts = []
     for name in before:
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(
-            b.crossJoin(a).select(
-                F.lit(name).alias("table_name"),
-                "rows_before",
-                (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-                "rows_after",
-            )
-        )
-    out = parts[0]
+        parts.append(before[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("_b"), F.lit(0).alias("_a")))
+        parts.append(after[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("_b"), F.lit(1).alias("_a")))
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    counts = rows.groupBy("table_name").agg(
+        F.sum("_b").cast("long").alias("rows_before"), F.sum("_a").cast("long").alias("rows_after")
+    )
+    return counts.select(
+        "table_name",
+        "rows_before",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+        "rows_after",
+    )

@@ -322,8 +322,10 @@ def confusion_matrix(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     ``pairs`` has columns actual and predicted; ``classes`` one column ``cls``.
     """
-    grid = classes.select(F.col("cls").alias("actual")).crossJoin(
-        classes.select(F.col("cls").alias("predicted"))
+    # every (actual, predicted) pair of the few classes, from the one-row class list
+    listed = classes.agg(F.array_sort(F.collect_set("cls")).alias("_all"))
+    grid = listed.select(F.explode("_all").alias("actual"), "_all").select(
+        "actual", F.explode("_all").alias("predicted")
     )
     counts = pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("count"))
     return grid.join(counts, ["actual", "predicted"], "left").select(

@@ -18,15 +18,23 @@ def _since(as_of: datetime, **span) -> F.Column:
 def dashboard_stats(transformers: DataFrame, predictions: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """One row of counts.  ``high_risk_transformers`` counts predictions, not
     distinct transformers, as the monitoring screen always has."""
-    ts, p = F.col("timestamp"), F.col("theft_probability")
-    preds = predictions.agg(
-        F.count(F.lit(1)).alias("total_predictions"),
-        F.count_if(F.col("theft_detected") & (ts >= _since(as_of, days=7))).alias("recent_thefts"),
-        F.count_if((p >= 0.8) & (ts >= _since(as_of, days=1))).alias("high_risk_transformers"),
+    # both tables in one aggregate: one row out, no join
+    rows = transformers.select(
+        F.lit(True).alias("_t"),
+        F.lit(None).cast("timestamp").alias("timestamp"),
+        F.lit(None).cast("double").alias("theft_probability"),
+        F.lit(None).cast("boolean").alias("theft_detected"),
+    ).unionByName(
+        predictions.select(
+            F.lit(False).alias("_t"), "timestamp", "theft_probability", "theft_detected"
+        )
     )
-    total = transformers.agg(F.count(F.lit(1)).alias("total_transformers"))
-    return total.crossJoin(preds).select(
-        "total_transformers", "total_predictions", "recent_thefts", "high_risk_transformers"
+    ts, p, pred = F.col("timestamp"), F.col("theft_probability"), ~F.col("_t")
+    return rows.agg(
+        F.count_if(F.col("_t")).alias("total_transformers"),
+        F.count_if(pred).alias("total_predictions"),
+        F.count_if(pred & F.col("theft_detected") & (ts >= _since(as_of, days=7))).alias("recent_thefts"),
+        F.count_if(pred & (p >= 0.8) & (ts >= _since(as_of, days=1))).alias("high_risk_transformers"),
     )
 
 

@@ -75,7 +75,7 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     labels = meter_plans.meter_weak_labels(spark, root).select(*METER_KEY, "label")
-    return ml.stratified_split(labels, "label", METER_KEY)
+    return ml.stratified_split(labels, "label", METER_KEY).select(*METER_KEY, "label", "split")
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -313,5 +313,8 @@ def meter_isolation_forest(spark: SparkSession, root: str, store: str | None = N
     features = [c for c in ml.METER_ADVANCED]
     usable = filled.na.fill(0.0, subset=features)
     nodes = isolation.fit_isolation_forest(usable, features, METER_KEY, seed=seed)
-    scored = isolation.score_isolation(usable, nodes, features, METER_KEY)
+    # scores are computed once in Python workers, written, then cut at the 90th percentile
+    scored = materialize(
+        spark, isolation.score_isolation(usable, nodes, features, METER_KEY), store, "scores"
+    )
     return isolation.flag_outliers(scored)
