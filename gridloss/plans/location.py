@@ -160,10 +160,11 @@ def detection_method_stats(
 def location_dashboard(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five dashboard parts at one ``as_of``, one JSON row per part row.
 
-    The accepted incidents feed two parts, so they are computed once and kept.
+    The accepted incidents feed two parts, so they are checkpointed once.
     """
     t = Tables(spark, root)
-    accepted = incidents(spark, root).persist()
+    checkpoint_dir(spark)
+    accepted = incidents(spark, root).checkpoint()
     return geo.report_sections(
         {
             "summary": geo.location_summary_stats(t.transformers, t.hotspots),
@@ -180,9 +181,10 @@ def location_dashboard(spark: SparkSession, root: str, as_of: datetime = AS_OF)
 def grid_analytics(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
     """District, monthly, theft-type and detection-method statistics over one look-back.
 
-    The look-back filter runs once; its rows are kept for the four groupings.
+    The look-back filter runs once; its rows are checkpointed for the four groupings.
     """
-    window = geo.incidents_since(incidents(spark, root), days, as_of).persist()
+    checkpoint_dir(spark)
+    window = geo.incidents_since(incidents(spark, root), days, as_of).checkpoint()
     return geo.report_sections(
         {
             "district_stats": geo.district_stats(window, None),
