@@ -138,14 +138,18 @@ LOSS_FEATURES = [
 
 
 def loss_features(
-    balance: DataFrame, rule: LossRule = LOSS_RULE, keep_incomplete: bool = False
+    balance: DataFrame,
+    rule: LossRule = LOSS_RULE,
+    keep_incomplete: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Feature rows of the loss model.
 
     Calendar fields plus 24- and 168-row rolling means per transformer of the
     telemetry's own loss ratio and of supply.  Rows without full windows are
     dropped last, so a transformer's first 167 rows never appear; with
-    ``keep_incomplete=True`` they stay, flagged by ``complete``.
+    ``keep_incomplete=True`` they stay, flagged by ``complete``.  ``sizes``
+    bounds the rows per transformer (the raw telemetry) for the split test.
     """
     cal = calendar_columns("timestamp")
     df = balance.select(
@@ -169,7 +173,7 @@ def loss_features(
             "supply_24h_avg": full_mean("energy_supplied_kwh", w, DAY_ROWS),
         }
 
-    df = series_frame(df, "transformer_id", build).select(
+    df = series_frame(df, "transformer_id", build, sizes=sizes).select(
         *KEY, "energy_supplied_kwh", "energy_consumed_kwh", "loss_ratio", "hour", "weekday",
         "is_peak_hour", "loss_ratio_24h_avg", "loss_ratio_7d_avg", "supply_24h_avg", "loss_label",
     )

@@ -94,7 +94,9 @@ def _third_stage(w) -> dict[str, Column]:
     return {"load_pattern_stability": full_std("current_deviation_pct", w, DAY_ROWS)}
 
 
-def electrical_series(telemetry: DataFrame, with_off_peak_mean: bool = False) -> DataFrame:
+def electrical_series(
+    telemetry: DataFrame, with_off_peak_mean: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Every windowed behaviour column of every collapsed telemetry row; optionally
     also the whole-history mean current outside off-peak hours, from the same stage."""
     base = telemetry.select(*KEY, I, V)
@@ -111,6 +113,7 @@ def electrical_series(telemetry: DataFrame, with_off_peak_mean: bool = False) ->
         [_first_stage, _second_stage, _third_stage],
         lookback=WEEK_ROWS + STABILITY_REACH,
         whole=whole,
+        sizes=sizes,
     )
     if with_off_peak_mean:
         out = out.withColumn(
@@ -131,10 +134,12 @@ def off_peak_ratio_column(mean: str = "_off_peak_mean") -> Column:
     return F.when(m != 0, F.col(I) / m)
 
 
-def behavior_features(telemetry: DataFrame, transformers: DataFrame) -> DataFrame:
+def behavior_features(
+    telemetry: DataFrame, transformers: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
     """The full behaviour feature table; rows without both 24-row means are dropped last."""
     cal = calendar_columns("timestamp")
-    series = electrical_series(telemetry, with_off_peak_mean=True)
+    series = electrical_series(telemetry, with_off_peak_mean=True, sizes=sizes)
     capacity = transformers.select("transformer_id", "capacity_kva")
     df = (
         series.join(capacity, "transformer_id", "left")

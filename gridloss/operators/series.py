@@ -7,7 +7,8 @@ meter or substation that holds a large share of all rows - into a single task.
 
 1. counts rows per entity (a partial aggregate) and keeps the entities above
    ``split_rows`` - at most ``total / split_rows`` of them, so that list has a
-   proven size bound and is broadcast;
+   proven size bound and is broadcast; when there are none, the plan is a
+   plain per-entity window;
 2. for those entities only, counts rows per fixed time bucket, and cuts the
    buckets into consecutive chunks of roughly ``split_rows`` rows;
 3. copies the last ``lookback - 1`` rows of each chunk into the next chunk as
@@ -95,9 +96,14 @@ def series_frame(
     split_rows: int | None = None,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     whole: dict[str, Column] | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns ``build(w)`` returns, with ``w`` ordered by ``order`` per ``entity``.
 
+    ``sizes`` is a cheaper frame whose rows per entity bound those of ``df``
+    (for example the raw table before a collapse or join); the hot-entity test
+    counts it instead of computing ``df`` twice.
+
     ``whole`` maps names to expressions summed over all rows of the entity
     (use ``when(cond, 1).otherwise(0)`` for counts).  They come out of the
     same window stage - a whole-chunk frame - and, for split entities, from a
@@ -110,9 +116,12 @@ def series_frame(
     """
     split = _split_rows(df, split_rows)
     cols = df.columns
-    counts = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (df if sizes is None else sizes).groupBy(entity).agg(F.count(F.lit(1)).alias("_rows"))
     # at most total_rows / split entities qualify: a proven bound for a broadcast
     hot = counts.where(F.col("_rows") > split).select(entity, F.lit(True).alias("_hot"))
+    if hot.isEmpty():
+        # nothing to split: one window per entity, no extra branches in the plan
+        return series_frame_plain(df, entity, build, order, whole)
     tagged = df.join(F.broadcast(hot), entity, "left")
     cold = tagged.where(F.col("_hot").isNull()).select(
         *cols, F.lit(0).cast("long").alias("_chunk"), F.lit(False).alias("_halo")

@@ -22,8 +22,13 @@ def telemetry(spark: SparkSession, root: str) -> DataFrame:
     return collapse_telemetry(Tables(spark, root).transformer_readings, [bo.I, bo.V])
 
 
+def raw_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw telemetry keys: rows per transformer bound the collapsed rows."""
+    return Tables(spark, root).transformer_readings.select("transformer_id")
+
+
 def _series(spark: SparkSession, root: str) -> DataFrame:
-    return bo.electrical_series(telemetry(spark, root))
+    return bo.electrical_series(telemetry(spark, root), sizes=raw_sizes(spark, root))
 
 
 def electrical_baselines(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +77,9 @@ def off_peak_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behavior_features(spark: SparkSession, root: str) -> DataFrame:
-    return bo.behavior_features(telemetry(spark, root), Tables(spark, root).transformers)
+    return bo.behavior_features(
+        telemetry(spark, root), Tables(spark, root).transformers, sizes=raw_sizes(spark, root)
+    )
 
 
 def behavior_anomaly_type(spark: SparkSession, root: str) -> DataFrame:

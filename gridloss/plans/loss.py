@@ -35,8 +35,13 @@ def loss_labels(spark: SparkSession, root: str) -> DataFrame:
     return bal.loss_labels(energy_balance(spark, root))
 
 
+def raw_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw telemetry keys: rows per transformer bound the balanced rows."""
+    return Tables(spark, root).transformer_readings.select("transformer_id")
+
+
 def loss_features(spark: SparkSession, root: str) -> DataFrame:
-    return bal.loss_features(energy_balance(spark, root))
+    return bal.loss_features(energy_balance(spark, root), sizes=raw_sizes(spark, root))
 
 
 def loss_rule_score(spark: SparkSession, root: str) -> DataFrame:

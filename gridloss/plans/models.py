@@ -204,7 +204,10 @@ def predict_loss(spark: SparkSession, root: str, store: str | None = None) -> Da
     if not os.path.exists(path.removeprefix("file:")):
         fit_loss_model(spark, root, store)
     model = PipelineModel.load(path)
-    feats = bal.loss_features(loss_plans.energy_balance(spark, root), keep_incomplete=True)
+    feats = bal.loss_features(
+        loss_plans.energy_balance(spark, root), keep_incomplete=True,
+        sizes=loss_plans.raw_sizes(spark, root),
+    )
     r = rules.loss_ratio("energy_supplied_kwh", "energy_consumed_kwh")
     feats = feats.withColumn("_r", r).withColumn("_rule_p", rules.loss_probability("_r"))
     p = ml.prob_of()
