@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.config import AS_OF
@@ -48,14 +48,13 @@ def screen_posts(validated: DataFrame, meters: DataFrame, stored: DataFrame) ->
     df = validated.join(known, "meter_id", "left").join(seen, KEY, "left")
     valid = F.col("reject_reason").isNull()
     candidate = valid & F.col("_known").isNotNull() & F.col("_stored").isNull()
-    # the earliest candidate per (meter, time) wins; joined back on the unique post_id
-    firsts = (
-        df.where(candidate)
-        .groupBy(*KEY)
-        .agg(F.min(F.struct("received_at", "post_id")).alias("_f"))
-        .select(F.col("_f.post_id").alias("post_id"), F.lit(True).alias("_first"))
-    )
-    df = df.join(firsts, "post_id", "left").withColumn("_first", F.col("_first").isNotNull())
+    # the earliest candidate per (meter, time) wins; every other post gets a key
+    # of its own, so rejected posts (whose keys may be NULL) never pile into one group
+    own = F.concat(F.lit("#"), F.col("post_id").cast("string"))
+    group_meter = F.when(candidate, F.col("meter_id")).otherwise(own)
+    group_time = F.when(candidate, F.col("timestamp"))
+    first = Window.partitionBy(group_meter, group_time).orderBy("received_at", "post_id")
+    df = df.withColumn("_first", F.row_number().over(first) == 1)
     reason = (
         F.when(~valid, F.col("reject_reason"))
         .when(F.col("_known").isNull(), "unknown_meter")
