@@ -185,3 +185,29 @@ def loss_features(
     if keep_incomplete:
         return df.withColumn("complete", complete)
     return df.where(complete)
+
+
+def balance_from_exports(
+    meter_readings: DataFrame, transformer_readings: DataFrame, rule: LossRule = LOSS_RULE
+) -> DataFrame:
+    """Labelled energy balance from CSV exports whose meter readings already
+    carry their transformer: consumption and purchases summed per transformer
+    and exact time (rows without a key dropped, 0 when all values are
+    missing), joined to the transformer rows on exact (transformer, time),
+    and labelled from the transformer's own loss ratio."""
+    rollup = (
+        meter_readings.where(F.col("transformer_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(*KEY)
+        .agg(
+            F.coalesce(F.sum("energy_consumed_kwh"), F.lit(0.0)).alias("energy_consumed_kwh"),
+            F.coalesce(F.sum("energy_purchased_kwh"), F.lit(0.0)).alias("energy_purchased_kwh"),
+        )
+    )
+    return transformer_readings.join(rollup, KEY).select(
+        *KEY,
+        "energy_supplied_kwh",
+        "energy_consumed_kwh",
+        "energy_purchased_kwh",
+        "loss_ratio",
+        rules.loss_label("loss_ratio", rule).alias("loss_label"),
+    )
