@@ -103,11 +103,15 @@ def resolve_alerts(alerts: DataFrame, requests: DataFrame) -> DataFrame:
     )
     j = alerts.drop("is_resolved", "resolved_at", "resolution_notes").join(latest, KEY, "left")
     hit = F.col("_r").isNotNull()
+    standard = KEY + ["alert_type", "severity", "confidence_score"]
+    carried = [c for c in alerts.columns if c not in standard + [
+        "transformer_id", "description", "is_resolved", "resolved_at", "resolution_notes"]]
     return j.select(
-        *KEY, "alert_type", "severity", "confidence_score",
+        *standard,
         hit.alias("is_resolved"),
         F.col("_r.requested_at").alias("resolved_at"),
         F.when(hit, F.coalesce(F.col("_r.resolution_notes"), F.lit(""))).alias("resolution_notes"),
+        *carried,
     )
 
 

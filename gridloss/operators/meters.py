@@ -362,10 +362,14 @@ def meter_weak_labels(
 # ---- rule scoring and alerts -------------------------------------------------
 
 
-def rule_scored_readings(readings: DataFrame, limits: MeterLimits = METER_LIMITS) -> DataFrame:
-    """Readings with the meter rule's probability and verdicts, consumption kept."""
+def rule_scored_readings(
+    readings: DataFrame, limits: MeterLimits = METER_LIMITS, keep: list[str] | None = None
+) -> DataFrame:
+    """Readings with the meter rule's probability and verdicts, consumption
+    (and any ``keep`` columns) kept."""
+    keep = [c for c in (keep or []) if c not in KEY + [KWH]]
     s = rules.meter_rule(KWH, EXPECTED, "voltage_v", "current_a", limits)
-    return readings.select(*KEY, KWH, s.alias("_s")).select(*KEY, KWH, "_s.*")
+    return readings.select(*KEY, KWH, *keep, s.alias("_s")).select(*KEY, KWH, *keep, "_s.*")
 
 
 def meter_rule_score(readings: DataFrame, limits: MeterLimits = METER_LIMITS) -> DataFrame:
@@ -391,16 +395,20 @@ def raise_meter_alerts(
     meters: DataFrame,
     limits: MeterLimits = METER_LIMITS,
     bands: AlertBands = ALERT_BANDS,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """One alert per reading whose rule verdict is theft.
 
     ``scored`` carries meter_id, timestamp, energy_consumed_kwh,
     theft_probability and theft_detected.  The meter's transformer is looked
-    up by exact meter_id; an unknown meter leaves it NULL.
+    up by exact meter_id; an unknown meter leaves it NULL.  ``carry`` names
+    reading columns to keep on the alert, so reports need no join back to
+    the readings.
     """
+    carry = carry or []
     cols = alert_columns(F.col("theft_probability"), F.col(KWH), limits, bands)
     alerts = scored.where(F.col("theft_detected")).select(
-        *KEY, *[c.alias(n) for n, c in cols.items()],
+        *KEY, *[c.alias(n) for n, c in cols.items()], *carry,
     )
     owners = meters.select("meter_id", "transformer_id")
     return alerts.join(owners, "meter_id", "left").select(
@@ -413,4 +421,5 @@ def raise_meter_alerts(
         F.lit(False).alias("is_resolved"),
         F.lit(None).cast("timestamp").alias("resolved_at"),
         F.lit(None).cast("string").alias("resolution_notes"),
+        *carry,
     )

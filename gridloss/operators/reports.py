@@ -133,14 +133,17 @@ def meter_history(
 
 def search_meter_alerts(
     alerts: DataFrame,
-    readings: DataFrame,
     meters: DataFrame,
     meter_id: str | None = None,
     severity: str | None = None,
     is_resolved: bool | None = None,
     limit: int = 50,
 ) -> DataFrame:
-    """Filter alerts, newest reading-creation first, with transformer and consumption."""
+    """Filter alerts, newest reading-creation first, with transformer and consumption.
+
+    ``alerts`` carry their reading's created_at and energy_consumed_kwh, so
+    only the top ``limit`` rows meet the meter table.
+    """
     cond = F.lit(True)
     if meter_id is not None:
         cond = cond & (F.col("meter_id") == meter_id)
@@ -148,9 +151,7 @@ def search_meter_alerts(
         cond = cond & (F.col("severity") == severity)
     if is_resolved is not None:
         cond = cond & (F.col("is_resolved") == F.lit(bool(is_resolved)))
-    reading = readings.select("meter_id", "timestamp", "created_at", "energy_consumed_kwh")
-    found = alerts.where(cond).join(reading, ["meter_id", "timestamp"], "left")
-    top = top_ranked(found, [F.desc("created_at"), F.asc("meter_id"), F.asc("timestamp")], limit)
+    top = top_ranked(alerts.where(cond), [F.desc("created_at"), F.asc("meter_id"), F.asc("timestamp")], limit)
     owners = meters.select("meter_id", "transformer_id")
     return top.join(owners, "meter_id", "left").select(
         "rank", "meter_id", "timestamp", "transformer_id", "alert_type", "severity",

@@ -87,9 +87,13 @@ def meter_alerts(spark: SparkSession, root: str) -> DataFrame:
     return mo.raise_meter_alerts(mo.rule_scored_readings(t.meter_readings), t.meters)
 
 
-def resolved_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alerts with resolution requests applied, without writing them."""
-    return ig.resolve_alerts(meter_alerts(spark, root), Tables(spark, root).alert_resolutions)
+def resolved_alerts(spark: SparkSession, root: str, carry: list[str] | None = None) -> DataFrame:
+    """Alerts with resolution requests applied, without writing them; ``carry``
+    keeps reading columns on each alert."""
+    t = Tables(spark, root)
+    scored = mo.rule_scored_readings(t.meter_readings, keep=carry)
+    alerts = mo.raise_meter_alerts(scored, t.meters, carry=carry)
+    return ig.resolve_alerts(alerts, t.alert_resolutions)
 
 
 def resolve_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -40,7 +40,8 @@ def meter_history(spark: SparkSession, root: str, meter_id: str | None = None, *
 
 def search_meter_alerts(spark: SparkSession, root: str, **filters) -> DataFrame:
     t = Tables(spark, root)
-    return ro.search_meter_alerts(resolved_alerts(spark, root), t.meter_readings, t.meters, **filters)
+    alerts = resolved_alerts(spark, root, carry=["created_at", "energy_consumed_kwh"])
+    return ro.search_meter_alerts(alerts, t.meters, **filters)
 
 
 def search_transformer_readings(spark: SparkSession, root: str, **filters) -> DataFrame:
