@@ -99,6 +99,69 @@ def district_centroids(transformers: DataFrame) -> DataFrame:
     )
 
 
+def district_totals(incidents: DataFrame) -> DataFrame:
+    """Per named district: incident count, loss (NULL counts 0), latest date and
+    the first incident's site - all of them sums, maxima or minima, so totals of
+    separate batches merge exactly with ``merge_totals``."""
+    d = F.col("incident_date")
+    return (
+        incidents.where(_named())
+        .groupBy("district", "province")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.coalesce(F.col("estimated_loss_usd"), F.lit(0.0))).alias("_loss"),
+            F.max(d).alias("_last"),
+            F.min(
+                F.struct(
+                    F.col("created_at"), F.col("report_id"),
+                    F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
+                )
+            ).alias("_first"),
+        )
+    )
+
+
+def merge_totals(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Running district totals of two disjoint sets of incidents."""
+    keys = ["district", "province"]
+    j = a.alias("a").join(b.alias("b"), keys, "full_outer")
+
+    def both(c: str, how) -> F.Column:
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        return F.when(x.isNull(), y).when(y.isNull(), x).otherwise(how(x, y)).alias(c)
+
+    return j.select(
+        *keys,
+        both("_n", lambda x, y: x + y),
+        both("_loss", lambda x, y: x + y),
+        both("_last", F.greatest),
+        both("_first", F.least),
+    )
+
+
+def recent_counts(incidents: DataFrame, as_of: datetime) -> DataFrame:
+    """Per named district: incidents dated within 30 and 90 days of ``as_of``."""
+    d = F.col("incident_date")
+    return (
+        incidents.where(_named() & (d >= _since(as_of, 90)))
+        .groupBy("district", "province")
+        .agg(
+            F.count_if(d >= _since(as_of, 30)).alias("_n30"),
+            F.count(F.lit(1)).alias("_n90"),
+        )
+    )
+
+
+def with_recent(totals: DataFrame, recent: DataFrame) -> DataFrame:
+    """Totals with their 30/90-day counts (0 where a district has no recent incident)."""
+    return totals.join(recent, ["district", "province"], "left").withColumns(
+        {
+            "_n30": F.coalesce(F.col("_n30"), F.lit(0)).cast("long"),
+            "_n90": F.coalesce(F.col("_n90"), F.lit(0)).cast("long"),
+        }
+    )
+
+
 def _batch_counts(incidents: DataFrame, as_of: datetime) -> DataFrame:
     """Per named district: counts over all time, 30 and 90 days, losses and latest date."""
     d = F.col("incident_date")
@@ -159,9 +222,13 @@ def update_hotspots(
     last date; districts without a row get a new one centred on their first
     incident.
     """
-    counts = _batch_counts(incidents, as_of).withColumn(
-        "area_name", F.concat(F.col("district"), F.lit(" Area"))
-    )
+    return apply_counts(hotspots, _batch_counts(incidents, as_of), as_of)
+
+
+def apply_counts(hotspots: DataFrame, counts: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    """Upsert stored hotspots with per-district counts (``_n``, ``_n30``,
+    ``_n90``, ``_loss``, ``_last``, ``_first``) of a set of incidents."""
+    counts = counts.withColumn("area_name", F.concat(F.col("district"), F.lit(" Area")))
     stored = hotspots.select(*HOTSPOT_COLUMNS).withColumn("_stored", F.lit(True))
     keys = ["district", "province", "area_name"]
     j = stored.join(counts, keys, "full_outer")

@@ -39,15 +39,19 @@ def read_batches(spark: SparkSession, base: str, schema, before: int | None = No
     return df.drop("batch_id")
 
 
-def latest_batch(spark: SparkSession, base: str, schema) -> DataFrame:
-    """Rows of the highest batch id written so far."""
+def latest_batch(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the highest batch id written so far (below ``before`` when given)."""
     full = schema.add("batch_id", "long") if "batch_id" not in schema.fieldNames() else schema
     try:
         df = spark.read.schema(full).parquet(base)
     except AnalysisException:
         return spark.createDataFrame([], full).drop("batch_id")
-    last = df.agg(F.max("batch_id").alias("_last"))
-    return df.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    last = df.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], full).drop("batch_id")
+    return df.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:

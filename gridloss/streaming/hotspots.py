@@ -2,11 +2,12 @@
 
 Each micro-batch is joined to the (static) transformer table and triaged as
 the batch job does; a report_id accepted by an earlier batch is ignored.
-Accepted incidents and rejects are written under the batch id.  The hotspot
-snapshot of a batch is the stored hotspots upserted with every incident
-accepted so far, recounted at the batch's ``as_of`` - so totals over any
-batching equal those of one batch, and the 30- and 90-day counts age with
-time even when a district gets no new report.
+Accepted incidents and rejects are written under the batch id.  Running
+per-district totals (count, loss, latest date, first site) are carried from
+batch to batch, and the 30- and 90-day counts are recounted at each batch's
+``as_of``, so the hotspot snapshot equals the stored hotspots upserted with
+every incident accepted so far - totals over any batching equal those of one
+batch, and the recent counts age even when a district gets no new report.
 """
 
 from __future__ import annotations
@@ -37,7 +38,10 @@ OUTPUT_COLUMNS = [
 
 
 def _paths(store: str) -> dict[str, str]:
-    return {k: os.path.join(store, k) for k in ("incidents", "rejects", "hotspots", "checkpoint")}
+    return {
+        k: os.path.join(store, k)
+        for k in ("incidents", "rejects", "totals", "hotspots", "checkpoint")
+    }
 
 
 def _incident_schema(spark: SparkSession, root: str):
@@ -46,11 +50,18 @@ def _incident_schema(spark: SparkSession, root: str):
     return inc.accepted_incidents(inc.triage_reports(empty, t.transformers)).schema
 
 
+def _totals_schema(spark: SparkSession, root: str):
+    return inc.district_totals(spark.createDataFrame([], _incident_schema(spark, root))).schema
+
+
 def process_batch(spark: SparkSession, root: str, store: str, reports: DataFrame, batch_id: int,
                   as_of: datetime = AS_OF) -> None:
+    """Triage one batch, add it to the running district totals, recount the
+    30/90-day window and write the batch's hotspot snapshot."""
     t = Tables(spark, root)
     paths = _paths(store)
-    earlier = read_batches(spark, paths["incidents"], _incident_schema(spark, root), batch_id)
+    schema = _incident_schema(spark, root)
+    earlier = read_batches(spark, paths["incidents"], schema, batch_id)
     fresh = reports.join(earlier.select("report_id"), "report_id", "left_anti")
     triaged = inc.triage_reports(fresh, t.transformers).persist()
     try:
@@ -58,8 +69,13 @@ def process_batch(spark: SparkSession, root: str, store: str, reports: DataFrame
         write_batch(inc.rejected_reports(triaged), paths["rejects"], batch_id)
     finally:
         triaged.unpersist()
-    so_far = read_batches(spark, paths["incidents"], _incident_schema(spark, root), batch_id + 1)
-    write_batch(inc.update_hotspots(t.hotspots, so_far, as_of), paths["hotspots"], batch_id)
+    accepted = spark.read.parquet(paths["incidents"]).where(F.col("batch_id") == batch_id)
+    previous = latest_batch(spark, paths["totals"], _totals_schema(spark, root), batch_id)
+    write_batch(inc.merge_totals(previous, inc.district_totals(accepted)), paths["totals"], batch_id)
+    totals = spark.read.parquet(paths["totals"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+    so_far = read_batches(spark, paths["incidents"], schema, batch_id + 1)
+    counts = inc.with_recent(totals, inc.recent_counts(so_far, as_of))
+    write_batch(inc.apply_counts(t.hotspots, counts, as_of), paths["hotspots"], batch_id)
 
 
 def run(spark: SparkSession, root: str, store: str, reports_path: str | None = None,
