@@ -236,6 +236,12 @@ def meter_features(
 
 # ---- findings and scores ---------------------------------------------------
 
+# feature columns the findings read
+FINDING_INPUTS = [
+    "meter_id", "timestamp", "energy_consumed_kwh", "consumption_deviation_pct",
+    "voltage_anomaly", "consumption_change_24h",
+]
+
 
 def _finding_aggregate(features: DataFrame, th: FindingThresholds) -> DataFrame:
     k, pct = F.col(KWH), F.col("consumption_deviation_pct")

@@ -65,9 +65,10 @@ def score_meter_theft(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_weak_labels(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows feed both the per-meter scores and the labelled rows, so
-    they are checkpointed once instead of being windowed twice."""
+    the columns the findings read are checkpointed once instead of being
+    windowed twice."""
     checkpoint_dir(spark)
-    features = meter_features(spark, root).checkpoint()
+    features = meter_features(spark, root).select(*mo.FINDING_INPUTS).checkpoint()
     return mo.meter_weak_labels(features, mo.score_meter_theft(features))
 
 
