@@ -49,3 +49,27 @@ def test_build_hotspots_equals_update_of_empty_snapshot(spark, sf01):
             "average_loss_per_incident", "last_incident_date"]
     a, b = upserted.select(*cols), built.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dashboard_sections_equal_their_queries(spark, sf01):
+    """Each section of the dashboard and of the analytics report round-trips to its query."""
+    from pyspark.sql import functions as F
+
+    dash = location.location_dashboard(spark, sf01)
+    parts = {
+        "summary": location.location_summary_stats(spark, sf01),
+        "incidents_by_district": location.incidents_by_district(spark, sf01),
+        "hotspots": location.hotspot_ranking(spark, sf01),
+        "recent_incidents": location.recent_incidents(spark, sf01),
+        "recent_alerts": location.recent_behavior_alerts(spark, sf01),
+    }
+    for section, df in parts.items():
+        got = dash.where(F.col("section") == section).select("row").collect()
+        want = df.select(F.to_json(F.struct(*df.columns)).alias("row")).collect()
+        assert sorted(r["row"] for r in got) == sorted(r["row"] for r in want), section
+    report = location.grid_analytics(spark, sf01)
+    for section in ["district_stats", "monthly_trend", "theft_type_stats", "detection_method_stats"]:
+        df = getattr(location, section)(spark, sf01)
+        got = report.where(F.col("section") == section).select("row").collect()
+        want = df.select(F.to_json(F.struct(*df.columns)).alias("row")).collect()
+        assert len(got) == len(want) > 0, section

@@ -119,3 +119,8 @@ def test_meter_isolation_forest(spark, sf01, workdir):
     assert n == models.impute_mean(spark, sf01).count()
     assert out.where((F.col("anomaly_score") <= 0) | (F.col("anomaly_score") >= 1)).count() == 0
     assert abs(out.where("is_outlier").count() / n - 0.1) <= 0.005
+
+
+@pytest.mark.parametrize("name", ["class_weights", "impute_mean", "standardize_features", "select_features"])
+def test_preparation_matches_reference_sql(spark, sf01, name):
+    assert_same(getattr(models, name)(spark, sf01), reference_sql(name), sf01, tol=1e-7)
