@@ -11,10 +11,6 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def series_window(entity: str, order: str = "timestamp") -> WindowSpec:
-    return Window.partitionBy(entity).orderBy(order)
-
-
 def last_rows(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-(n - 1), Window.currentRow)
 

@@ -307,13 +307,6 @@ def model_features(model: PipelineModel) -> list[str]:
     raise ValueError("pipeline holds no feature list")
 
 
-def class_names(model: PipelineModel) -> list[str]:
-    for stage in model.stages:
-        if hasattr(stage, "labels") and stage.__class__.__name__ == "StringIndexerModel":
-            return list(stage.labels)
-    return ["0", "1"]
-
-
 # ---- quality reports --------------------------------------------------------------
 
 

@@ -26,7 +26,6 @@ from gridloss.config import DAY_ROWS, WEEK_ROWS
 from gridloss.functions import rules
 from gridloss.functions.calendar import calendar_columns
 from gridloss.operators import ml
-from gridloss.sources.tables import SCHEMAS, conform
 from gridloss.streaming.common import (
     read_batches,
     run_available,
@@ -189,11 +188,3 @@ def results(spark: SparkSession, store: str) -> DataFrame:
     return read_batches(spark, _paths(store)["predictions"], _parse_datatype_string(schema)).select(
         *OUTPUT_COLUMNS
     )
-
-
-def batch_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The stored telemetry as a batch frame in the stream's schema (for replays)."""
-    raw = spark.read.schema(SCHEMAS["transformer_readings"]).parquet(
-        os.path.join(root, "transformer_readings.parquet")
-    )
-    return conform(raw, SCHEMAS["transformer_readings"])
