@@ -57,3 +57,33 @@ def test_rollup_does_not_depend_on_partitioning(spark, sf01):
     ra = a.select("transformer_id", "timestamp", F.round("energy_consumed_kwh", 9), "reading_count")
     rb = b.select("transformer_id", "timestamp", F.round("energy_consumed_kwh", 9), "reading_count")
     assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0
+
+
+def test_append_by_date_partitions_and_accumulates(spark, workdir):
+    from datetime import datetime, timezone
+
+    from gridloss.sources import sinks
+
+    # made-up scored rows for the test, on two dates
+    rows = [("T1", datetime(2025, 3, 1, 23, tzinfo=timezone.utc), 0.5),
+            ("T1", datetime(2025, 3, 2, 0, tzinfo=timezone.utc), 0.7)]
+    df = spark.createDataFrame(rows, "transformer_id string, timestamp timestamp, theft_probability double")
+    path = os.path.join(workdir, "predictions")
+    sinks.append_by_date(df, path)
+    sinks.append_by_date(df, path)
+    assert sorted(d for d in os.listdir(path) if d.startswith("date=")) == ["date=2025-03-01", "date=2025-03-02"]
+    back = sinks.read_appended(spark, path)
+    assert back.columns == df.columns and back.count() == 4
+    one_day = spark.read.parquet(path).where(F.col("date") == "2025-03-02")
+    assert one_day.count() == 2
+
+
+def test_snapshot_never_overwrites(spark, workdir):
+    from gridloss.sources import sinks
+
+    df = spark.range(3)
+    path = os.path.join(workdir, "snap")
+    sinks.write_snapshot(df, path)
+    with pytest.raises(FileExistsError):
+        sinks.write_snapshot(df, path)
+    assert spark.read.parquet(path).count() == 3
