@@ -117,3 +117,47 @@ def test_theft_score_in_range_and_monotone(spark, sf01):
     assert bad.count() == 0
     # a meter without findings scores exactly 0
     assert scores.where((F.col("finding_count") == 0) & (F.col("theft_score") != 0)).count() == 0
+
+
+def test_meter_windows_match_pandas(spark):
+    """Rolling means, deviation and changes against a plain pandas computation."""
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(11)
+    rows = []
+    for m in range(3):
+        n = rnd.randint(20, 400)
+        for i in range(n):
+            # made-up readings for the test: runs of zeros and ordinary values
+            v = 0.0 if rnd.random() < 0.15 else round(rnd.uniform(0, 5), 3)
+            rows.append((f"M{m}", START + timedelta(hours=i), v))
+    df = spark.createDataFrame(rows, "meter_id string, timestamp timestamp, energy_consumed_kwh double")
+    got = mo.consumption_baselines(df).join(mo.consumption_change(df), ["meter_id", "timestamp"]).toPandas()
+    pdf = pd.DataFrame(rows, columns=["meter_id", "timestamp", "kwh"]).sort_values(["meter_id", "timestamp"])
+    g = pdf.groupby("meter_id")["kwh"]
+    pdf["m24"] = g.transform(lambda s: s.rolling(24).mean())
+    pdf["m168"] = g.transform(lambda s: s.rolling(168).mean())
+    pdf["s24"] = g.transform(lambda s: s.rolling(24).std())
+
+    def change(s, k):
+        prev = s.shift(k)
+        out = s / prev - 1
+        out[prev.isna()] = 0.0
+        out[(prev == 0) & (s == 0)] = 0.0
+        out[(prev == 0) & (s != 0)] = float("nan")
+        return out
+
+    pdf["c1"] = g.transform(lambda s: change(s, 1))
+    pdf["c24"] = g.transform(lambda s: change(s, 24))
+    got["timestamp"] = pd.to_datetime(got["timestamp"]).dt.tz_localize("UTC")
+    merged = pdf.merge(got, on=["meter_id", "timestamp"])
+    assert len(merged) == len(pdf)
+    pairs = [("m24", "consumption_24h_avg"), ("m168", "consumption_7d_avg"),
+             ("s24", "consumption_stability_24h"), ("c1", "consumption_change_1h"),
+             ("c24", "consumption_change_24h")]
+    for want, have in pairs:
+        a, b = merged[want], merged[have].astype(float)
+        assert (a.isna() == b.isna()).all(), want
+        assert ((a - b).abs()[a.notna()] < 1e-9).all(), want
