@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloss.llm.blocks import dealt
 from gridloss.llm.components import connected_components, merge
 from gridloss.llm.corpus import read, saved
 from gridloss.llm.repeats import keyed, text_slices, whole_groups
@@ -98,7 +99,7 @@ def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, l
     """Links (``left``, ``right``) that connect all distinct ``fingerprint`` s at most ``max_bits`` apart.
 
     Each leaf of each tree is compared by itself.  A leaf with more than
-    ``leaf_rows`` visits is dealt over a grid of blocks, so no task holds it whole.
+    ``leaf_rows`` rows is dealt over a grid of blocks, so no task holds it whole.
     A task returns a spanning forest of the pairs it finds, not the pairs.
     """
     ranges, radius = segments(max_bits, parts)
@@ -110,19 +111,9 @@ def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, l
                 part = (every >> np.uint64(shift)) & np.uint64((1 << width) - 1)
                 index, leaf, home = vantage_leaves(part, width, radius, depth, tree)
                 columns = (leaf + (tree << 40), every[index].view(np.int64), home)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["leaf", "fingerprint", "home"])
-
-    visits = values.mapInArrow(route, "leaf long, fingerprint long, home boolean")
-    blocks = F.ceil(F.count(F.lit(1)) / leaf_rows).cast("int").alias("blocks")
-    sizes = saved(visits.groupBy("leaf").agg(blocks).where("blocks > 1"), "large-leaves")  # at most one per leaf of a tree
-    own = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1))).cast("int")
-    others = F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)
-    dealt = visits.join(F.broadcast(sizes), "leaf", "left").select("fingerprint", "home", "leaf", own.alias("own"), F.explode(others).alias("other"))
-    # stored values fill a row of the grid, queries a column
-    dealt = dealt.select("fingerprint", "home", F.explode(F.array(
-        F.when(F.col("home"), F.struct(F.lit(True).alias("stored"), F.xxhash64("leaf", "own", "other").alias("block"))),
-        F.struct(F.lit(False).alias("stored"), F.xxhash64("leaf", "other", "own").alias("block")),
-    )).alias("to")).where("to is not null").select("fingerprint", "to.*")
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "fingerprint", "stored"])
+
+    visits = values.mapInArrow(route, "key long, fingerprint long, stored boolean").withColumn("asks", F.lit(True))
 
     def compare(batches):
         for table in whole_groups(batches, "block", 1 << 20):
@@ -143,7 +134,7 @@ def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, l
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["left", "right"])
 
-    return dealt.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "left long, right long")
+    return dealt(visits, "fingerprint", leaf_rows).mapInArrow(compare, "left long, right long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
