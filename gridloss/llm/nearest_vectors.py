@@ -60,7 +60,7 @@ def adaptive_scan(stored: np.ndarray, query: np.ndarray, k: int, doubt: float =
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 20_000, probed: float = 0.5, list_rows: int = 20_000
+    vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 20_000, probed: float = 0.8, list_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, other than the query's own row.
 

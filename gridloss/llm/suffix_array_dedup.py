@@ -20,13 +20,21 @@ def _kept_bytes(text: bytes, mask: np.ndarray) -> bytes:
     return text if mask.all() else np.frombuffer(text, np.uint8)[mask].tobytes()
 
 
-def byte_windows(length: int = 200, task_tokens: int = 2_000_000) -> Windows:
+def _kept_characters(text: bytes, mask: np.ndarray) -> bytes:
+    """As ``_kept_bytes``, but a character stays whole if any of its bytes stays."""
+    if mask.all():
+        return text
+    character = np.cumsum((_bytes(text) & 0xC0) != 0x80) - 1
+    return _kept_bytes(text, (np.bincount(character, mask) > 0)[character])
+
+
+def byte_windows(length: int = 200, task_tokens: int = 2_000_000, characters: bool = False) -> Windows:
     """Windows of bytes; anchors are about a third as long."""
-    return Windows(_bytes, _kept_bytes, suffix_array.first_equal, length, max(1, length * 8 // 25), task_tokens)
+    return Windows(_bytes, _kept_characters if characters else _kept_bytes, suffix_array.first_equal, length, max(1, length * 8 // 25), task_tokens)
 
 
 def remove_repeated_strings(
-    docs: DataFrame, length: int = 200, keep_first: bool = True, task_tokens: int = 2_000_000
+    docs: DataFrame, length: int = 200, keep_first: bool = True, task_tokens: int = 2_000_000, characters: bool = False
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts elsewhere.
 
@@ -35,11 +43,12 @@ def remove_repeated_strings(
     (smallest document id, then place) stays; otherwise all occurrences go.  The
     same document may hold both.  Strings are judged on the input, not on what is
     left.  Null texts are empty; of equal rows with ``keep_first`` none is later.
+    With ``characters`` a character that is only partly covered stays in ``kept``.
 
     Returns ``doc`` (the other columns), ``kept`` (remaining bytes), ``n_tokens``
     (bytes before) and ``removed`` (spans of bytes).
     """
-    how = byte_windows(length, task_tokens)
+    how = byte_windows(length, task_tokens, characters)
     documents = keyed(docs)
     runs = repeated_windows(documents, how)
     if keep_first:
