@@ -6,9 +6,9 @@
 3. Equal stretches become one row that counts its copies, so a passage copied a
    million times costs as much as one copied twice.
 4. The tokens of each distinct stretch are fetched once, and the stretches of an
-   anchor meet in one task, where a suffix structure finds equal windows.  An
-   anchor with more different stretches than a task should hold is replaced
-   beforehand by its whole windows, the longest anchors possible.
+   anchor meet in one task, where a suffix structure finds equal windows.  Where
+   an anchor has more different stretches than a task should hold, its windows
+   are filed anew under longer anchors beforehand, up to whole windows.
 5. What was found goes back to every copy of a stretch.
 
 Null texts count as empty.  Rows that agree in id and text share their findings
@@ -113,10 +113,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str, most: int) -> I
         yield pa.Table.from_batches(held)
 
 
-def _hashes(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+def _hashes(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     raw, size, digest = memoryview(tokens.tobytes()), tokens.itemsize, xxhash.xxh3_64_intdigest
     spans = zip((starts * size).tolist(), (ends * size).tolist(), strict=True)
-    return np.array([digest(raw[a:b], seed) for a, b in spans], np.uint64).view(np.int64)
+    return np.array([digest(raw[a:b]) for a, b in spans], np.uint64).view(np.int64)
 
 
 def _cut(documents: DataFrame, how: Windows) -> DataFrame:
@@ -145,21 +145,25 @@ def _with_cuts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.select("text", *_DOCUMENT, "doc_order").dropDuplicates(_DOCUMENT).join(cuts, _DOCUMENT)
 
 
-def _single_windows(documents: DataFrame, wanted: DataFrame, how: Windows) -> DataFrame:
-    """Each window of the ``wanted`` stretches as a stretch of its own, filed under its whole content."""
+def _cut_again(documents: DataFrame, wanted: DataFrame, how: Windows, gram: int) -> DataFrame:
+    """The windows of the ``wanted`` stretches, filed under anchors of ``gram`` tokens."""
 
-    def split(batches):
+    def cut(batches):
         for part, texts in text_slices(batches):
             for i, text in enumerate(texts):
-                tokens = how.tokens(text)
-                cuts = part.column("cuts")[i].as_py()
-                at = np.concatenate([np.arange(c["start"], c["start"] + c["windows"]) for c in cuts])
-                same = [pa.array([part.column(c)[i].as_py()] * len(at), _STRETCH.field(c).type) for c in (*_DOCUMENT, "doc_order")]
-                hashes = [pa.array(_hashes(tokens, at, at + how.window, seed)) for seed in (1, 0)]
-                places = [pa.array(at.astype(np.int32)), pa.array(np.ones(len(at), np.int32))]
-                yield pa.RecordBatch.from_arrays([*same, *places, *hashes, pa.array(np.zeros(len(at), bool))], schema=_STRETCH)
+                tokens, same = how.tokens(text), [part.column(c)[i].as_py() for c in (*_DOCUMENT, "doc_order")]
+                pieces = [(c["start"], c["start"] + c["windows"] + how.window - 1) for c in part.column("cuts")[i].as_py()]
+                begins = np.array([a for a, _ in pieces])
+                bounds = np.concatenate(([0], np.cumsum([b - a for a, b in pieces])))
+                tokens = np.concatenate([tokens[a:b] for a, b in pieces])
+                starts, counts, anchors, inner = stretches(tokens, bounds, how.window, gram)
+                content = _hashes(tokens, starts, starts + counts + how.window - 1)
+                owner = np.searchsorted(bounds, starts, "right") - 1
+                columns = [np.full(len(starts), x) for x in same] + [starts - bounds[owner] + begins[owner], counts, anchors, content, inner]
+                arrays = [pa.array(c).cast(f.type) for c, f in zip(columns, _STRETCH, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=_STRETCH)
 
-    return _with_cuts(documents, wanted.withColumn("copies", F.lit(1))).mapInArrow(split, _STRETCH_DDL)
+    return _with_cuts(documents, wanted.withColumn("copies", F.lit(1))).mapInArrow(cut, _STRETCH_DDL)
 
 
 def _with_tokens(documents: DataFrame, distinct: DataFrame, how: Windows) -> DataFrame:
@@ -223,24 +227,31 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return counted.select("anchor", "content", "copies", "first.*")
 
 
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Stretches whose anchor is met more than once."""
+    meetings = F.sum(F.when(F.col("inner"), 2).otherwise(1)).alias("meetings")
+    met = rows.groupBy("anchor").agg(meetings).where("meetings > 1").select("anchor")
+    return rows.join(met, "anchor", "left_semi")
+
+
 def repeated_windows(documents: DataFrame, how: Windows) -> DataFrame:
     """Windows of ``documents`` (made by ``keyed``) that occur more than once.
 
     One row per run of windows: its document's keys and order, ``start`` and
     ``windows``, and where its first window occurs first (``first_doc``, ``first_start``).
     """
-    every = saved(_cut(documents, how), "stretches")
-    meetings = F.sum(F.when(F.col("inner"), 2).otherwise(1)).alias("meetings")
-    met = every.groupBy("anchor").agg(meetings).where("meetings > 1").select("anchor")
-    rows = saved(every.join(met, "anchor", "left_semi"), "meeting-stretches")
-    distinct = saved(_distinct(rows), "distinct-stretches")
-    tokens = F.sum(F.col("windows") + F.lit(how.window - 1))
-    crowded = distinct.groupBy("anchor").agg(tokens.alias("tokens")).where(F.col("tokens") > how.task_tokens)
-    crowded = saved(crowded.select("anchor"), "crowded-anchors")
-    if not crowded.isEmpty():
-        single = _single_windows(documents, rows.join(crowded, "anchor", "left_semi"), how)
-        rows = saved(rows.join(crowded, "anchor", "left_anti").unionByName(single), "stretches-and-windows")
-        distinct = _distinct(rows)
+    rows, gram = _meeting(saved(_cut(documents, how), "stretches")), how.gram
+    size = F.sum(F.col("windows") + F.lit(how.window - 1)).alias("tokens")
+    while True:
+        rows = saved(rows, "meeting-stretches")
+        distinct = saved(_distinct(rows), "distinct-stretches")
+        crowded = distinct.groupBy("anchor").agg(size).where(F.col("tokens") > how.task_tokens).select("anchor")
+        crowded = saved(crowded, "crowded-anchors")
+        if gram == how.window or crowded.isEmpty():
+            break
+        gram = (gram + how.window + 1) // 2
+        again = saved(_cut_again(documents, rows.join(crowded, "anchor", "left_semi"), how, gram), "stretches-cut-again")
+        rows = rows.join(crowded, "anchor", "left_anti").unionByName(_meeting(again))
 
     def find(batches):
         for group in whole_groups(batches, "anchor", how.task_tokens):

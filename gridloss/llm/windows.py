@@ -88,12 +88,15 @@ def stretches(tokens: np.ndarray, bounds: np.ndarray, window: int, gram: int):
     cut[1:n] = anchors[1:] != anchors[:-1]
     cut[bounds[:-1][long]] = True
     cut[bounds[1:][long] - window + 1] = True
-    cut[np.arange(0, n, SEGMENT)] = True  # bounds the length of one stretch
     starts = np.flatnonzero(cut)
     counts = np.diff(starts)
     starts = starts[:-1]
     keep = inside[starts]
     starts, counts = starts[keep], counts[keep]
+    most = 4 * window  # bounds a stretch; only text that repeats itself has longer ones
+    pieces = -(-counts // most)
+    step = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * most
+    starts, counts = np.repeat(starts, pieces) + step, np.minimum(most, np.repeat(counts, pieces) - step)
     return starts, counts, anchors[starts].view(np.int64), reached[starts + counts - 1] > reached[starts]
 
 
@@ -116,16 +119,16 @@ def prefix_names(tokens: np.ndarray, window: int, at: np.ndarray):
     suffixes ``at`` only and cut to ``window`` tokens, with their sorting order.
     Each level packs as many shorter names into one 64-bit key as fit.
     """
-    _, names = ranks(tokens)
+    names = tokens if tokens.dtype == np.uint8 else ranks(tokens)[1]
     width, levels = 1, [(1, names)]
     while width < window:
         bits = max(1, int(names.max(initial=0)).bit_length())
-        target = min(window, width * (63 // bits))
+        target = min(window, width * (64 // bits))
         places = at if target == window else np.arange(len(tokens))
-        key = np.zeros(len(places), np.int64)
+        key = np.zeros(len(places), np.uint64)
         for i in range(-(-target // width)):
             step = min(i * width, target - width)
-            key = (key << bits) | names[np.minimum(places + step, len(tokens) - 1)]
+            key = (key << np.uint64(bits)) | names[np.minimum(places + step, len(tokens) - 1)].astype(np.uint64)
         order, names = ranks(key)
         width = target
         if width < window:
