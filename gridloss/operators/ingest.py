@@ -104,8 +104,7 @@ def resolve_alerts(alerts: DataFrame, requests: DataFrame) -> DataFrame:
     j = alerts.drop("is_resolved", "resolved_at", "resolution_notes").join(latest, KEY, "left")
     hit = F.col("_r").isNotNull()
     standard = KEY + ["alert_type", "severity", "confidence_score"]
-    carried = [c for c in alerts.columns if c not in standard + [
-        "transformer_id", "description", "is_resolved", "resolved_at", "resolution_notes"]]
+    carried = [c for c in alerts.columns if c not in standard + ["is_resolved", "resolved_at", "resolution_notes"]]
     return j.select(
         *standard,
         hit.alias("is_resolved"),
@@ -129,9 +128,8 @@ def unknown_alert_requests(alerts: DataFrame, requests: DataFrame) -> DataFrame:
 def register_assets(
     transformers: DataFrame, readings: DataFrame, meters: DataFrame, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Existing transformers unchanged plus a default row for every id that
-    telemetry or meters name but the asset table lacks."""
-    cols = ["transformer_id", "capacity_kva", "status", "district", "province", "created_at", "updated_at"]
+    """Existing transformers unchanged, with all their columns, plus a default row for
+    every id that telemetry or meters name but the asset table lacks."""
     mentioned = (
         readings.select("transformer_id")
         .unionByName(meters.select("transformer_id"))
@@ -144,12 +142,10 @@ def register_assets(
         "transformer_id",
         F.lit(100.0).alias("capacity_kva"),
         F.lit("active").alias("status"),
-        F.lit(None).cast("string").alias("district"),
-        F.lit(None).cast("string").alias("province"),
         now.alias("created_at"),
         now.alias("updated_at"),
     )
-    return transformers.select(*cols).unionByName(added)
+    return transformers.unionByName(added, allowMissingColumns=True)
 
 
 def purge_plan(tables: dict[str, DataFrame], removed_ids: DataFrame) -> dict[str, DataFrame]:

@@ -112,5 +112,5 @@ def detect_behavior_anomalies(
     store = store or run_dir(spark, "behavior-alerts")
     path = os.path.join(store, "behavior_alerts")
     alerts = behavior_alerts(spark, root)
-    sinks.append_by_date(alerts.withColumn("created_at", F.current_timestamp()), path)
-    return sinks.read_appended(spark, path).select(*alerts.columns)
+    run = sinks.append_by_date(alerts.withColumn("created_at", F.current_timestamp()), path)
+    return sinks.read_appended(spark, path, run).select(*alerts.columns)

@@ -93,7 +93,11 @@ def resolved_alerts(spark: SparkSession, root: str, carry: list[str] | None = No
     t = Tables(spark, root)
     scored = mo.rule_scored_readings(t.meter_readings, keep=carry)
     alerts = mo.raise_meter_alerts(scored, t.meters, carry=carry)
-    return ig.resolve_alerts(alerts, t.alert_resolutions)
+    return ig.resolve_alerts(alerts, t.alert_resolutions).drop(*ALERT_DETAILS)
+
+
+#: Stored with each alert, and not part of the resolution report.
+ALERT_DETAILS = ["transformer_id", "description"]
 
 
 def resolve_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -108,7 +112,7 @@ def resolve_alerts(spark: SparkSession, root: str, store: str | None = None) ->
     )
     path = os.path.join(store, "meter_alerts")
     sinks.write_snapshot(ig.resolve_alerts(alerts, t.alert_resolutions), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop(*ALERT_DETAILS)
 
 
 def register_assets(
@@ -120,7 +124,9 @@ def register_assets(
     sinks.write_snapshot(
         ig.register_assets(t.transformers, t.transformer_readings, t.meters, as_of), path
     )
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(
+        "transformer_id", "capacity_kva", "status", "district", "province", "created_at", "updated_at"
+    )
 
 
 PURGED_TABLES = [

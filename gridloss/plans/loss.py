@@ -65,13 +65,11 @@ def score_transformer_losses(
     store = store or run_dir(spark, "loss-scores")
     path = os.path.join(store, "predictions")
     scored = transformer_loss_scores(spark, root)
-    sinks.append_by_date(
+    run = sinks.append_by_date(
         scored.withColumns(
             {"model_version": F.lit(RULE_MODEL_VERSION), "created_at": F.current_timestamp()}
         ),
         path,
     )
     cols = scored.columns
-    return sinks.read_appended(spark, path).where(
-        F.col("model_version") == RULE_MODEL_VERSION
-    ).select(*cols)
+    return sinks.read_appended(spark, path, run).select(*cols)

@@ -139,7 +139,7 @@ def predict_meter(spark: SparkSession, root: str, store: str | None = None) -> D
     """
     store = store or run_dir(spark, "meter-model")
     path = os.path.join(store, "models", "meter_forest")
-    if not os.path.exists(path.removeprefix("file:")):
+    if not sinks.exists(spark, path):
         train_meter_model(spark, root, store)
     model = PipelineModel.load(path)
     features = mo.meter_features(meter_plans._readings(spark, root), keep_warmup=True)
@@ -184,10 +184,8 @@ def train_loss_model(spark: SparkSession, root: str, store: str | None = None) -
         (p > 0.5).alias("theft_detected"), F.lit(LOSS_MODEL_VERSION).alias("model_version"),
     )
     path = os.path.join(store, "predictions")
-    sinks.append_by_date(scored.withColumn("created_at", F.current_timestamp()), path)
-    out = sinks.read_appended(spark, path).where(F.col("model_version") == LOSS_MODEL_VERSION).select(
-        *scored.columns
-    )
+    run = sinks.append_by_date(scored.withColumn("created_at", F.current_timestamp()), path)
+    out = sinks.read_appended(spark, path, run).select(*scored.columns)
     _report(spark, "loss forest", out.withColumn("pred", F.col("theft_detected").cast("int")),
             "loss_label", "pred", _binary_classes(spark))
     return out
@@ -201,7 +199,7 @@ def predict_loss(spark: SparkSession, root: str, store: str | None = None) -> Da
     """
     store = store or run_dir(spark, "loss-model")
     path = os.path.join(store, "models", "loss_forest")
-    if not os.path.exists(path.removeprefix("file:")):
+    if not sinks.exists(spark, path):
         fit_loss_model(spark, root, store)
     model = PipelineModel.load(path)
     feats = bal.loss_features(
@@ -271,7 +269,7 @@ def train_behavior_model(spark: SparkSession, root: str, store: str | None = Non
 def predict_behavior(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or run_dir(spark, "behavior-model")
     path = os.path.join(store, "models", "behavior_forest")
-    if not os.path.exists(path.removeprefix("file:")):
+    if not sinks.exists(spark, path):
         train_behavior_model(spark, root, store)
     model = PipelineModel.load(path)
     features = behavior_plans.behavior_features(spark, root)

@@ -13,6 +13,7 @@ import os
 
 from gridloss.plans.models import fit_loss_model
 from gridloss.session import run_dir
+from gridloss.sources import sinks
 from gridloss.streaming import hotspots as hotspot_stream
 from gridloss.streaming import loss_scoring, meter_detection
 
@@ -33,7 +34,7 @@ def stream_loss_scoring(spark: SparkSession, root: str, store: str | None = None
     """Train the loss model, then score the telemetry stream with it and the rule."""
     store = store or run_dir(spark, "loss-stream")
     model_path = os.path.join(store, "models", "loss_forest")
-    if not os.path.exists(model_path.removeprefix("file:")):
+    if not sinks.exists(spark, model_path):
         fit_loss_model(spark, root, store)
     loss_scoring.run(spark, root, os.path.join(store, "stream"), model_path)
     return loss_scoring.results(spark, os.path.join(store, "stream"))

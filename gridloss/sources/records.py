@@ -56,7 +56,11 @@ def validate_records(posts: DataFrame) -> DataFrame:
     meter_id, energy_consumed_kwh and timestamp, ``invalid_number:energy_consumed_kwh``,
     ``invalid_timestamp``, then ``invalid_number:<key>`` for the optional numbers.
     """
-    m = F.from_json(F.col("body"), "map<string,string>")
+    strict = {"allowSingleQuotes": "false"}
+    # the parser ignores what follows a complete value, so a mark behind the body must be reached
+    marked = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>", strict)
+    whole = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == "end")
+    m = F.when(whole, F.from_json("body", "map<string,string>", strict))
     df = posts.select("post_id", "received_at", m.alias("_m"))
 
     def val(k: str) -> Column:

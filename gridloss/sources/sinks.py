@@ -7,29 +7,41 @@ new folder; a job never overwrites a path that its own plan reads.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def append_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> None:
-    """Append ``df`` under ``path``, partitioned by the UTC date of ``ts``."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def append_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> str:
+    """Append ``df`` under ``path``, partitioned by the UTC date of ``ts``.
+
+    Returns the id of this run, by which ``read_appended`` finds just its rows.
+    """
+    run = uuid.uuid4().hex
     (
-        df.withColumn("date", F.to_date(ts))
+        df.withColumns({"date": F.to_date(ts), "run_id": F.lit(run)})
         .write.mode("append")
         .partitionBy("date")
         .parquet(path)
     )
+    return run
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Read a date-partitioned fact table back without its partition column."""
-    return spark.read.parquet(path).drop("date")
+def read_appended(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
+    """Read a date-partitioned fact table back, with ``run`` only the rows that run wrote."""
+    rows = spark.read.parquet(path)
+    return (rows if run is None else rows.where(F.col("run_id") == run)).drop("date", "run_id")
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Write a new table version to a folder that must not exist yet."""
-    if os.path.exists(path.removeprefix("file:")):
+    if exists(df.sparkSession, path):
         raise FileExistsError(f"snapshot target {path} already exists")
     df.write.mode("errorifexists").parquet(path)

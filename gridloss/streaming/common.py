@@ -12,6 +12,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridloss.sources.tables import SCHEMAS, conform
 
@@ -27,12 +28,39 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of the written batches (those below ``before`` when given)."""
-    full = schema.add("batch_id", "long") if "batch_id" not in schema.fieldNames() else schema
+def _with_batch(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with the partition column; ``StructType.add`` would change the original."""
+    return T.StructType([*(f for f in schema.fields if f.name != "batch_id"), T.StructField("batch_id", T.LongType())])
+
+
+def _written(spark: SparkSession, base: str, full) -> DataFrame | None:
+    """The written table, or None before its first row.  Any fault but a missing path is raised.
+
+    A table without files has no partitions yet; a plan over it would break once they appear.
+    """
     try:
         df = spark.read.schema(full).parquet(base)
-    except AnalysisException:
+        return df if df.inputFiles() else None
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_batch(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote; none if it wrote none."""
+    full = _with_batch(schema)
+    df = _written(spark, base, full)
+    if df is None:
+        return spark.createDataFrame([], full).drop("batch_id")
+    return df.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of the written batches (those below ``before`` when given)."""
+    full = _with_batch(schema)
+    df = _written(spark, base, full)
+    if df is None:
         return spark.createDataFrame([], full).drop("batch_id")
     if before is not None:
         df = df.where(F.col("batch_id") < before)
@@ -41,10 +69,9 @@ def read_batches(spark: SparkSession, base: str, schema, before: int | None = No
 
 def latest_batch(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
     """Rows of the highest batch id written so far (below ``before`` when given)."""
-    full = schema.add("batch_id", "long") if "batch_id" not in schema.fieldNames() else schema
-    try:
-        df = spark.read.schema(full).parquet(base)
-    except AnalysisException:
+    full = _with_batch(schema)
+    df = _written(spark, base, full)
+    if df is None:
         return spark.createDataFrame([], full).drop("batch_id")
     if before is not None:
         df = df.where(F.col("batch_id") < before)

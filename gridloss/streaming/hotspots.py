@@ -23,7 +23,7 @@ from gridloss.operators import incidents as inc
 from gridloss.sources.tables import Tables
 from gridloss.streaming.common import (
     latest_batch,
-    read_batches,
+    read_batch, read_batches,
     run_available,
     source_path,
     table_stream,
@@ -69,10 +69,11 @@ def process_batch(spark: SparkSession, root: str, store: str, reports: DataFrame
         write_batch(inc.rejected_reports(triaged), paths["rejects"], batch_id)
     finally:
         triaged.unpersist()
-    accepted = spark.read.parquet(paths["incidents"]).where(F.col("batch_id") == batch_id)
-    previous = latest_batch(spark, paths["totals"], _totals_schema(spark, root), batch_id)
+    accepted = read_batch(spark, paths["incidents"], schema, batch_id)
+    sums = _totals_schema(spark, root)
+    previous = latest_batch(spark, paths["totals"], sums, batch_id)
     write_batch(inc.merge_totals(previous, inc.district_totals(accepted)), paths["totals"], batch_id)
-    totals = spark.read.parquet(paths["totals"]).where(F.col("batch_id") == batch_id).drop("batch_id")
+    totals = read_batch(spark, paths["totals"], sums, batch_id)
     so_far = read_batches(spark, paths["incidents"], schema, batch_id + 1)
     counts = inc.with_recent(totals, inc.recent_counts(so_far, as_of))
     write_batch(inc.apply_counts(t.hotspots, counts, as_of), paths["hotspots"], batch_id)

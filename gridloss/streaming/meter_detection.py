@@ -21,7 +21,7 @@ from gridloss.operators import meters as mo
 from gridloss.sources.records import validate_records
 from gridloss.sources.tables import Tables
 from gridloss.streaming.common import (
-    read_batches,
+    read_batch, read_batches,
     run_available,
     source_path,
     table_stream,
@@ -41,7 +41,8 @@ def _paths(store: str) -> dict[str, str]:
 def process_batch(spark: SparkSession, root: str, store: str, posts: DataFrame, batch_id: int) -> None:
     t = Tables(spark, root)
     paths = _paths(store)
-    earlier = read_batches(spark, paths["accepted"], _scored_schema(spark, root), batch_id)
+    schema = _scored_schema(spark, root)
+    earlier = read_batches(spark, paths["accepted"], schema, batch_id)
     stored = t.meter_readings.select(*ig.STORED_READING_COLUMNS).unionByName(
         ig.as_stored_readings(earlier)
     )
@@ -51,7 +52,7 @@ def process_batch(spark: SparkSession, root: str, store: str, posts: DataFrame,
         write_batch(accepted, paths["accepted"], batch_id)
         rejects = screened.where(F.col("reject_reason").isNotNull()).select("post_id", "reject_reason")
         write_batch(rejects.join(posts.select("post_id", "body"), "post_id"), paths["rejects"], batch_id)
-        scored = spark.read.parquet(paths["accepted"]).where(F.col("batch_id") == batch_id)
+        scored = read_batch(spark, paths["accepted"], schema, batch_id)
         write_batch(mo.raise_meter_alerts(scored, t.meters), paths["alerts"], batch_id)
     finally:
         screened.unpersist()
