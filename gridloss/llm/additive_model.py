@@ -84,7 +84,7 @@ def fit(features: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float
     if positive in (0, len(labels)):
         return model
     columns = range(features.shape[1])
-    cuts = lambda n: [np.unique(np.quantile(features[:, i], np.linspace(0, 1, n + 1)[1:-1])) for i in columns]
+    cuts = lambda n: [np.unique(np.quantile(features[:, i], np.linspace(0, 1, n + 1)[1:-1])) for i in columns]
     model.edges, model.pair_edges = cuts(bins), cuts(pair_bins)
     binned = [np.searchsorted(model.edges[i], features[:, i], "right") for i in columns]
     model.tables = [np.zeros(len(e) + 1) for e in model.edges]

@@ -18,13 +18,13 @@ def dealt(visits: DataFrame, identity: str, most: int) -> DataFrame:
     sorted by block within partitions.
     """
     visits = saved(visits, "visits")
-    part = lambda flag: F.ceil(F.count_if(flag) / most).cast("int")
+    part = lambda flag: F.ceil(F.count_if(flag) / most).cast("int")
     sizes = visits.groupBy("key").agg(part(F.col("stored")).alias("down"), part(F.col("asks")).alias("across"))
     rows = visits.join(sizes.where("down > 1 or across > 1"), "key", "left")
     down, across = (F.greatest(F.coalesce(c, F.lit(1)), F.lit(1)) for c in ("down", "across"))
-    every = lambda n: F.sequence(F.lit(0), n - 1)
-    own = lambda n: F.pmod(F.hash(identity), n)
-    block = lambda r, c: F.xxhash64("key", r.cast("int"), c.cast("int"))
+    every = lambda n: F.sequence(F.lit(0), n - 1)
+    own = lambda n: F.pmod(F.hash(identity), n)
+    block = lambda r, c: F.xxhash64("key", r.cast("int"), c.cast("int"))
     stored = F.transform(every(across), lambda c: F.struct(F.lit(True).alias("stored"), block(own(down), c).alias("block")))
     asking = F.transform(every(down), lambda r: F.struct(F.lit(False).alias("stored"), block(r, own(across)).alias("block")))
     none = F.array().cast("array<struct<stored:boolean,block:long>>")

@@ -130,7 +130,7 @@ def scan(docs: DataFrame) -> DataFrame:
     text = F.coalesce("doc.text", F.lit(""))
     rows = docs.select(F.struct("*").alias("doc"))
     found = {kind: _matches(text, pattern) for kind, pattern in FORMS.items()}
-    long_enough = lambda x: F.char_length(F.regexp_extract(x["match"], FORMS["assign"], 2)) >= LEAST_VALUE
+    long_enough = lambda x: F.char_length(F.regexp_extract(x["match"], FORMS["assign"], 2)) >= LEAST_VALUE
     found["assign"] = F.filter(found["assign"], long_enough)
     spans = [_spans(kind, v) for kind, v in found.items()]
     rows = rows.select("doc", F.array_sort(F.concat(*spans)).alias("known"), _entropy_spans(text).alias("random"))
@@ -166,7 +166,7 @@ def masked(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Per document: secrets of each known form, a digest of where they are, and all spans found."""
     found = scan(read(spark, root, "documents", "doc_id", "text"))
-    line = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    line = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     known = F.filter("spans", lambda s: s["kind"] != "entropy")
     return found.select(
         "doc.doc_id",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def usable(name: str = "embedding") -> Column:
     """Whether a vector has a direction: not null, zero or empty, all components finite."""
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     vector = F.col(name)
     return F.coalesce(~F.exists(vector, bad) & F.exists(vector, lambda x: x != 0), F.lit(False))
 

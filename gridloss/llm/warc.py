@@ -29,7 +29,7 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _FIELDS = {
     "page_id": "long", "url": "string", "record_type": "string", "payload": "binary",
     "payload_bytes": "long", "payload_digest": "string", "refers_to": "long", "fault": "string",
-}
+}
 
 
 def _record(page: dict, date: str) -> bytes:

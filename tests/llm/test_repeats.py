@@ -16,7 +16,7 @@ SCHEMA = "doc_id long, text string, anchor string, kept int, start int"
 def corpus(seed: int):
     """Invented documents with shared passages, copies, odd white space, and rows that repeat."""
     r = random.Random(seed)
-    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
+    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 6)))
     passages = [[word() for _ in range(30)] for _ in range(4)]
     rows = [(0, None), (1, ""), (2, "one"), (None, "x " * 60), (3, "x " * 90), (4, " \t" + "y\x0bz\n" * 40)]
     for i in range(5, 60):

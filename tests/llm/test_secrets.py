@@ -30,7 +30,7 @@ def by_entropy(text):
 
 def texts():
     r = random.Random(6)
-    some = lambda letters, n: "".join(r.choices(letters, k=n))
+    some = lambda letters, n: "".join(r.choices(letters, k=n))
     parts = [
         lambda: r.choice(["token", "PassWord", "api_key", "apikey", "secret", "passwd", "ſecret"]),
         lambda: r.choice(["=", " = ", ": ", "\" : '", " ", "\n", ".", "é", "😀", "-"]),
