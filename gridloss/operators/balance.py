@@ -96,8 +96,10 @@ def score_losses(df: DataFrame, ratio: str = "loss_ratio", rule: LossRule = LOSS
     )
 
 
-def score_transformer_losses(balance: DataFrame, rule: LossRule = LOSS_RULE) -> DataFrame:
-    """Score every balanced hour by the loss rule and its risk band."""
+def score_transformer_losses(
+    balance: DataFrame, rule: LossRule = LOSS_RULE, keep: list[str] | None = None
+) -> DataFrame:
+    """Score every balanced hour by the loss rule and its risk band; ``keep`` names further columns to carry."""
     scored = score_losses(balance.drop("excess_loss_ratio"), "loss_ratio", rule)
     return scored.select(
         *KEY,
@@ -109,6 +111,7 @@ def score_transformer_losses(balance: DataFrame, rule: LossRule = LOSS_RULE) ->
         "theft_probability",
         "theft_detected",
         "risk_assessment",
+        *(keep or []),
     )
 
 

@@ -260,15 +260,18 @@ def district_stats(incidents: DataFrame, days: int | None = 90, as_of: datetime
     )
 
 
-def monthly_trend(incidents: DataFrame, days: int | None = 90, as_of: datetime = AS_OF) -> DataFrame:
+def monthly_trend(
+    incidents: DataFrame, days: int | None = 90, as_of: datetime = AS_OF, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Incidents and losses per month; ``by`` splits them further, e.g. by district and province."""
     return (
         incidents_since(incidents, days, as_of)
-        .groupBy(F.date_trunc("month", "incident_date").alias("month"))
+        .groupBy(*by, F.date_trunc("month", "incident_date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("incident_count"),
             F.sum("estimated_loss_usd").alias("total_loss"),
         )
-        .orderBy("month")
+        .orderBy("month", *by)
     )
 
 
@@ -282,18 +285,19 @@ def theft_type_stats(incidents: DataFrame, days: int | None = 90, as_of: datetim
 
 
 def detection_method_stats(
-    incidents: DataFrame, days: int | None = 90, as_of: datetime = AS_OF
+    incidents: DataFrame, days: int | None = 90, as_of: datetime = AS_OF, by: tuple[str, ...] = ()
 ) -> DataFrame:
+    """Incidents and their confidence per detection method; ``by`` splits them further."""
     return (
         incidents_since(incidents, days, as_of)
-        .groupBy("detection_method")
+        .groupBy(*by, "detection_method")
         .agg(F.count(F.lit(1)).alias("count"), F.avg("confidence_score").alias("avg_confidence"))
-        .orderBy(F.desc("count"), "detection_method")
+        .orderBy(F.desc("count"), "detection_method", *by)
     )
 
 
 def report_sections(sections: dict[str, DataFrame]) -> DataFrame:
-    """Several report parts as one long table: section, row number and a JSON row."""
+    """Several report parts as one long table: section and a JSON row."""
     parts = []
     for name, df in sections.items():
         parts.append(

@@ -90,9 +90,8 @@ def as_stored_readings(scored: DataFrame) -> DataFrame:
 
 
 def append_readings(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The stored table plus new rows whose (meter, time) it does not hold yet."""
-    fresh = new_rows.join(stored.select(*KEY), KEY, "left_anti")
-    return stored.select(*STORED_READING_COLUMNS).unionByName(fresh.select(*STORED_READING_COLUMNS))
+    """The stored table plus new rows, which ``screen_posts`` has freed of stored keys."""
+    return stored.select(*STORED_READING_COLUMNS).unionByName(new_rows.select(*STORED_READING_COLUMNS))
 
 
 def resolve_alerts(alerts: DataFrame, requests: DataFrame) -> DataFrame:

@@ -125,7 +125,8 @@ def impute_mean(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
 
 
 def standardize(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
-    """(x - mean) / population std per column; a constant column uses std 1."""
+    """(x - mean) / population std per column, NULLs filled with the mean first;
+    a constant column uses std 1, one without any value stays NULL."""
     stats = column_stats(df, cols)
     out = []
     for c in cols:
@@ -134,7 +135,7 @@ def standardize(df: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
             out.append(F.col(c).cast("double").alias(c))
             continue
         s = s if s else 1.0
-        out.append(((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias(c))
+        out.append(((F.coalesce(F.col(c).cast("double"), F.lit(m)) - F.lit(m)) / F.lit(s)).alias(c))
     return df.select(*keys, *out)
 
 
@@ -171,8 +172,10 @@ def stratified_split(
     seeded hash of their key go to test, ``round(share * rows)`` of them.
 
     The order is (bucket, hash, key).  Rows are counted per (label, bucket),
-    a small table, to find the bucket where each label's cut falls; only the
-    rows of that one bucket are ranked.  No task ever holds a whole label.
+    a small table, to find the bucket where each label's cut falls.  Only the
+    rows of that bucket are ranked, for the last one that goes to test; all
+    rows are then compared with it, so none is shuffled.  ``df`` is read three
+    times: store it first if it is costly.
     """
     key_cols = [F.col(k) for k in keys]
     df = df.withColumns(
@@ -195,17 +198,20 @@ def stratified_split(
     cut = counts.where(
         (F.col("_before") < F.col("_want")) & (F.col("_before") + F.col("_n") >= F.col("_want"))
     ).select(label, F.col("_b").alias("_cut"), (F.col("_want") - F.col("_before")).alias("_take"))
-    df = df.join(F.broadcast(cut), label, "left")
-    in_cut = F.col("_b") == F.col("_cut")
-    rank_in_cut = F.row_number().over(
-        Window.partitionBy(label, "_b").orderBy("_h", *keys)
+    place = F.struct("_b", "_h", *keys)
+    in_order = Window.partitionBy(label).orderBy("_h", *keys)
+    last = (
+        df.join(F.broadcast(cut), label)
+        .where(F.col("_b") == F.col("_cut"))
+        .withColumn("_r", F.row_number().over(in_order))
+        .where(F.col("_r") == F.col("_take"))
+        .select(label, place.alias("_last"))
     )
-    ranked = df.withColumn("_r", F.when(in_cut, rank_in_cut))
-    test = F.col("_cut").isNotNull() & (
-        (F.col("_b") < F.col("_cut")) | (in_cut & (F.col("_r") <= F.col("_take")))
-    )
-    return ranked.withColumn("split", F.when(test, "test").otherwise("train")).drop(
-        "_b", "_h", "_cut", "_take", "_r"
+    test = F.coalesce(place <= F.col("_last"), F.lit(False))
+    return (
+        df.join(F.broadcast(last), label, "left")
+        .withColumn("split", F.when(test, "test").otherwise("train"))
+        .drop("_b", "_h", "_last")
     )
 
 

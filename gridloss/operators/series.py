@@ -7,17 +7,17 @@ meter or substation that holds a large share of all rows - into a single task.
 
 1. counts rows per entity (a partial aggregate) and keeps the entities above
    ``split_rows`` - at most ``total / split_rows`` of them, so that list has a
-   proven size bound and is broadcast; when there are none, the plan is a
-   plain per-entity window;
-2. for those entities only, counts rows per fixed time bucket, and cuts the
-   buckets into consecutive chunks of roughly ``split_rows`` rows;
-3. copies the last ``lookback - 1`` rows of each chunk into the next chunk as
-   read-only "halo" rows;
-4. evaluates the windows over (entity, chunk) and drops the halo rows.
-
-Every chunk but the last holds at least ``lookback - 1`` rows, so each real
-row sees exactly the frame (and lag) it would see over the whole entity.  The
-result equals plain ``Window.partitionBy(entity)`` evaluation.
+   proven size bound and is broadcast;
+2. counts their rows per fixed time bucket, and cuts the buckets into
+   consecutive parts of roughly ``split_rows`` rows, again a bounded list;
+3. sends each row to the part that its time falls into, and the last
+   ``lookback - 1`` rows of a part to the next part too, as read-only "halo" rows;
+4. evaluates the windows over (entity, part) and drops the halo rows.
+
+Other entities have one part.  The plan is the same whether any entity is
+split or not, and building it runs no job.  Every part but the last holds at
+least ``lookback - 1`` rows, so each real row sees exactly the frame (and lag)
+it would see over the whole entity.
 """
 
 from __future__ import annotations
@@ -49,41 +49,40 @@ def _split_rows(df: DataFrame, split_rows: int | None) -> int:
     return int(df.sparkSession.conf.get(SPLIT_ROWS_CONF, str(DEFAULT_SPLIT_ROWS)))
 
 
-def _chunks(hot_rows: DataFrame, entity: str, order: str, split: int, lookback: int,
-            bucket_seconds: int) -> DataFrame:
-    """Per (entity, bucket): its chunk and, for the tail of a chunk, the next chunk."""
-    bucket = F.floor(F.unix_micros(order) / (bucket_seconds * 1_000_000)).alias("_bucket")
-    counts = hot_rows.groupBy(entity, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    by_time = Window.partitionBy(entity).orderBy("_bucket")
-    whole = Window.partitionBy(entity)
-    counts = counts.withColumns(
-        {
-            "_before": F.coalesce(
-                F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            # a chunk must be able to hold its largest bucket plus a full look-back
-            "_size": F.greatest(F.lit(split), F.max("_n").over(whole) + lookback),
-        }
+def _bucket(order: str, seconds: int) -> Column:
+    """The time bucket of a row; rows without a time come first, as in a window."""
+    return F.coalesce(F.floor(F.unix_micros(order) / (seconds * 1_000_000)), F.lit(-(1 << 62)))
+
+
+def _parts(
+    rows: DataFrame, entity: str, bucket: Column, split: int, lookback: int, whole: dict[str, Column]
+) -> DataFrame:
+    """Per entity: ``_parts``, each with its first bucket, the first it reads, and
+    the next part's first bucket; and the sums of ``whole``."""
+    totals = [f"_t_{name}" for name in whole]
+    counts = rows.groupBy(entity, bucket.alias("_bucket")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(expr).alias(t) for t, expr in zip(totals, whole.values())]
     )
-    counts = counts.withColumn("_chunk", F.floor(F.col("_before") / F.col("_size")))
-    in_chunk_desc = Window.partitionBy(entity, "_chunk").orderBy(F.desc("_bucket"))
-    counts = counts.withColumn(
-        "_after",
-        F.coalesce(
-            F.sum("_n").over(in_chunk_desc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
+    earlier = Window.partitionBy(entity).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # a part must be able to hold its largest bucket plus a full look-back
+    size = F.greatest(F.lit(split), F.max("_n").over(Window.partitionBy(entity)) + lookback)
+    counts = counts.withColumn("_part", F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / size))
+    later = Window.partitionBy(entity, "_part").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0)))
+    parts = counts.groupBy(entity, "_part").agg(
+        F.min("_bucket").alias("_start"),
+        F.min(F.when(F.col("_after") < lookback - 1, F.col("_bucket"))).alias("_tail"),
+        *[F.sum(t).alias(t) for t in totals],
     )
-    nxt = (
-        counts.groupBy(entity, "_chunk")
-        .agg(F.lit(1).alias("_one"))
-        .withColumn("_next", F.lead("_chunk").over(Window.partitionBy(entity).orderBy("_chunk")))
-        .select(entity, "_chunk", "_next")
+    by_part = Window.partitionBy(entity).orderBy("_part")
+    parts = parts.withColumns(
+        {
+            "_from": F.coalesce(F.lag("_tail").over(by_part), F.col("_start")),
+            "_end": F.lead("_start").over(by_part),
+        }
     )
-    return counts.join(nxt, [entity, "_chunk"]).select(
-        entity,
-        "_bucket",
-        "_chunk",
-        F.when(F.col("_after") < lookback - 1, F.col("_next")).alias("_halo_to"),
+    return parts.groupBy(entity).agg(
+        F.collect_list(F.struct("_part", "_from", "_start", "_end")).alias("_parts"), *[F.sum(t).alias(t) for t in totals]
     )
 
 
@@ -106,74 +105,34 @@ def series_frame(
 
     ``whole`` maps names to expressions summed over all rows of the entity
     (use ``when(cond, 1).otherwise(0)`` for counts).  They come out of the
-    same window stage - a whole-chunk frame - and, for split entities, from a
-    per-entity aggregate of at most ``total / split_rows`` rows that is
-    broadcast, so no second shuffle of the rows is needed.
+    same window stage - a whole-part frame - and, for split entities, with the
+    broadcast list of parts, so no second shuffle of the rows is needed.
 
     ``lookback`` is the longest frame or lag the builders use, in rows; a
     later builder that windows over an earlier builder's columns adds its own
     frame to that reach.  Rows must be unique per (entity, order).
     """
-    split = _split_rows(df, split_rows)
-    cols = df.columns
+    split, whole = _split_rows(df, split_rows), whole or {}
     counts = (df if sizes is None else sizes).groupBy(entity).agg(F.count(F.lit(1)).alias("_rows"))
     # at most total_rows / split entities qualify: a proven bound for a broadcast
-    hot = counts.where(F.col("_rows") > split).select(entity, F.lit(True).alias("_hot"))
-    if hot.isEmpty():
-        # nothing to split: one window per entity, no extra branches in the plan
-        return series_frame_plain(df, entity, build, order, whole)
-    tagged = df.join(F.broadcast(hot), entity, "left")
-    cold = tagged.where(F.col("_hot").isNull()).select(
-        *cols, F.lit(0).cast("long").alias("_chunk"), F.lit(False).alias("_halo")
+    hot = counts.where(F.col("_rows") > split).select(entity)
+    bucket = _bucket(order, bucket_seconds)
+    parts = _parts(df.join(F.broadcast(hot), entity, "left_semi"), entity, bucket, split, lookback, whole)
+    inside = F.filter(
+        "_parts", lambda p: (p["_from"] <= bucket) & (p["_end"].isNull() | (bucket < p["_end"]))
     )
-    hot_rows = tagged.where(F.col("_hot")).select(*cols)
-    chunks = _chunks(hot_rows, entity, order, split, lookback, bucket_seconds)
-    bucket = F.floor(F.unix_micros(order) / (bucket_seconds * 1_000_000))
-    placed = hot_rows.withColumn("_bucket", bucket).join(chunks, [entity, "_bucket"])
-    copies = F.filter(
-        F.array(
-            F.struct(F.col("_chunk").cast("long").alias("c"), F.lit(False).alias("h")),
-            F.when(
-                F.col("_halo_to").isNotNull(),
-                F.struct(F.col("_halo_to").cast("long").alias("c"), F.lit(True).alias("h")),
-            ),
-        ),
-        lambda x: x.isNotNull(),
+    places = F.transform(
+        inside, lambda p: F.struct(p["_part"].alias("_part"), (bucket < p["_start"]).alias("_halo"))
     )
-    expanded = placed.select(*cols, F.explode(copies).alias("_copy")).select(
-        *cols, F.col("_copy.c").alias("_chunk"), F.col("_copy.h").alias("_halo")
+    only = F.array(F.struct(F.lit(0).cast("long").alias("_part"), F.lit(False).alias("_halo")))
+    totals = {name: F.col(f"_t_{name}") for name in whole}
+    rows = df.join(F.broadcast(parts), entity, "left").select(
+        *df.columns, *totals.values(), F.inline(F.when(F.col("_parts").isNull(), only).otherwise(places))
     )
-    rows = cold.unionByName(expanded)
-    w = Window.partitionBy(entity, "_chunk").orderBy(order)
-    out = _apply(rows, build, w)
-    if whole:
-        totals = hot_rows.groupBy(entity).agg(
-            *[F.sum(expr).alias(f"_t_{name}") for name, expr in whole.items()]
-        ).withColumn("_split", F.lit(True))
-        out = out.join(F.broadcast(totals), entity, "left")
-        chunk = Window.partitionBy(entity, "_chunk")
-        out = out.withColumns(
-            {
-                name: F.when(F.col("_split").isNotNull(), F.col(f"_t_{name}")).otherwise(
-                    F.sum(F.when(~F.col("_halo"), expr)).over(chunk)
-                )
-                for name, expr in whole.items()
-            }
-        ).drop("_split", *[f"_t_{name}" for name in whole])
-    return out.where(~F.col("_halo")).drop("_chunk", "_halo")
-
-
-def series_frame_plain(
-    df: DataFrame,
-    entity: str,
-    build: Builder | list[Builder],
-    order: str = "timestamp",
-    whole: dict[str, Column] | None = None,
-) -> DataFrame:
-    """The same columns with one window per whole entity (no splitting)."""
-    out = _apply(df, build, Window.partitionBy(entity).orderBy(order))
-    if whole:
-        out = out.withColumns(
-            {name: F.sum(expr).over(Window.partitionBy(entity)) for name, expr in whole.items()}
-        )
-    return out
+    out = _apply(rows, build, Window.partitionBy(entity, "_part").orderBy(order))
+    part = Window.partitionBy(entity, "_part")
+    sums = {
+        name: F.coalesce(totals[name], F.sum(F.when(~F.col("_halo"), expr)).over(part))
+        for name, expr in whole.items()
+    }
+    return out.withColumns(sums).where(~F.col("_halo")).drop("_part", "_halo", *[f"_t_{name}" for name in whole])

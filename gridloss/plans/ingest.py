@@ -5,6 +5,7 @@ and purge assets."""
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,40 +35,42 @@ def detections(spark: SparkSession, root: str) -> DataFrame:
     return ig.score_accepted(screened.where(F.col("reject_reason").isNull()))
 
 
+def stored_readings(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The stored readings and those that earlier detection runs added under ``store``."""
+    stored = Tables(spark, root).meter_readings.select(*ig.STORED_READING_COLUMNS)
+    path = os.path.join(store, "accepted_readings")
+    if not sinks.exists(spark, path):
+        return stored
+    return stored.unionByName(sinks.read_appended(spark, path, schema=stored.schema))
+
+
 def detect_meter_readings(
     spark: SparkSession, root: str, store: str | None = None
 ) -> DataFrame:
-    """Screen and score the posted readings, then write rejects, the new stored
-    readings snapshot and the alerts of accepted readings.
+    """Screen and score the posted readings, then add rejects, accepted readings
+    and the alerts of accepted readings to the tables under ``store``.
 
     The screened posts are written once (partitioned by outcome) and every
-    output is derived from that table.
+    output is derived from that table.  Stored readings are only looked up,
+    never copied, so a run costs what its posts do.  A later run into the same
+    ``store`` knows what this one accepted and refuses it as repeated.
     """
     store = store or run_dir(spark, "meter-detection")
     t = Tables(spark, root)
-    screened_path = os.path.join(store, "screened_posts")
-    screened = ig.screen_posts(validate(t.reading_posts), t.meters, t.meter_readings)
-    (
-        screened.withColumn(
-            "outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-        )
-        .write.partitionBy("outcome")
-        .parquet(screened_path)
-    )
-    screened = spark.read.parquet(screened_path)
-    accepted = ig.score_accepted(screened.where(F.col("outcome") == "accepted"))
-    sinks.write_snapshot(accepted, os.path.join(store, "detections"))
-    scored = spark.read.parquet(os.path.join(store, "detections"))
+    run = os.path.join(store, f"run-{uuid.uuid4().hex}")
+    screened = ig.screen_posts(validate(t.reading_posts), t.meters, stored_readings(spark, root, store))
+    screened = screened.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected"))
+    path = os.path.join(run, "screened_posts")
+    screened.write.partitionBy("outcome").parquet(path)
+    screened = spark.read.schema(screened.schema).parquet(path)
+    path = os.path.join(run, "detections")
+    sinks.write_snapshot(ig.score_accepted(screened.where(F.col("outcome") == "accepted")), path)
+    scored = spark.read.parquet(path)
     rejects = screened.where(F.col("outcome") == "rejected").select("post_id", "reject_reason")
     bodies = t.reading_posts.select("post_id", "body")
-    sinks.write_snapshot(rejects.join(bodies, "post_id"), os.path.join(store, "post_rejects"))
-    sinks.write_snapshot(
-        ig.append_readings(t.meter_readings, ig.as_stored_readings(scored)),
-        os.path.join(store, "meter_readings"),
-    )
-    sinks.write_snapshot(
-        mo.raise_meter_alerts(scored, t.meters), os.path.join(store, "meter_alerts")
-    )
+    rejects.join(bodies, "post_id").write.mode("append").parquet(os.path.join(store, "post_rejects"))
+    sinks.append_by_date(mo.raise_meter_alerts(scored, t.meters), os.path.join(store, "meter_alerts"))
+    sinks.append_by_date(ig.as_stored_readings(scored), os.path.join(store, "accepted_readings"))
     return scored.select(*ig.DETECTION_COLUMNS)
 
 

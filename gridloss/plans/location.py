@@ -132,19 +132,31 @@ def alert_map_points(
     )
 
 
-def map_feed(spark: SparkSession, root: str, days: int = 30, as_of: datetime = AS_OF) -> DataFrame:
+def map_feed(
+    spark: SparkSession, root: str, days: int = 30, as_of: datetime = AS_OF,
+    severity: str | None = None, theft_type: str | None = None,
+) -> DataFrame:
+    """Recent incidents and alerts for the map; ``severity`` keeps points of that
+    severity, ``theft_type`` incidents of that type and no alerts, which have none."""
     checkpoint_dir(spark)
-    return geo.map_feed(
-        incident_map_points(spark, root, days, as_of), alert_map_points(spark, root, days, as_of)
-    )
+    found = incidents(spark, root)
+    alerts = alert_map_points(spark, root, days, as_of)
+    if theft_type is not None:
+        found, alerts = found.where(F.col("theft_type") == theft_type), alerts.limit(0)
+    points = geo.incident_map_points(found, days, as_of)
+    if severity is not None:
+        points, alerts = (p.where(F.col("severity") == severity) for p in (points, alerts))
+    return geo.map_feed(points, alerts)
 
 
 def district_stats(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
     return geo.district_stats(incidents(spark, root), days, as_of)
 
 
-def monthly_trend(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
-    return geo.monthly_trend(incidents(spark, root), days, as_of)
+def monthly_trend(
+    spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF, by: tuple[str, ...] = ()
+) -> DataFrame:
+    return geo.monthly_trend(incidents(spark, root), days, as_of, by)
 
 
 def theft_type_stats(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
@@ -152,9 +164,9 @@ def theft_type_stats(spark: SparkSession, root: str, days: int = 90, as_of: date
 
 
 def detection_method_stats(
-    spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF
+    spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF, by: tuple[str, ...] = ()
 ) -> DataFrame:
-    return geo.detection_method_stats(incidents(spark, root), days, as_of)
+    return geo.detection_method_stats(incidents(spark, root), days, as_of, by)
 
 
 def location_dashboard(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:

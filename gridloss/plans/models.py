@@ -69,12 +69,12 @@ def impute_mean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    filled = impute_mean(spark, root)
-    return ml.standardize(filled, ml.METER_ADVANCED, METER_KEY)
+    return ml.standardize(meter_plans.meter_features(spark, root), ml.METER_ADVANCED, METER_KEY)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     labels = meter_plans.meter_weak_labels(spark, root).select(*METER_KEY, "label")
+    labels = materialize(spark, labels, run_dir(spark, "split"), "labels")
     return ml.stratified_split(labels, "label", METER_KEY).select(*METER_KEY, "label", "split")
 
 
@@ -87,9 +87,10 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_training_rows(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Feature rows with their weak label and split, written once."""
-    features = meter_plans.meter_features(spark, root)
+    features = materialize(spark, meter_plans.meter_features(spark, root), store, "meter_features")
     labels = mo.meter_weak_labels(features, mo.score_meter_theft(features))
     rows = features.join(labels.select(*METER_KEY, "label"), METER_KEY)
+    rows = materialize(spark, rows, store, "labelled_meter_rows")
     rows = ml.stratified_split(rows, "label", METER_KEY)
     out = materialize(spark, rows, store, "meter_training_rows")
     if out.limit(1).count() == 0:
@@ -161,7 +162,8 @@ def predict_meter(spark: SparkSession, root: str, store: str | None = None) -> D
 
 
 def loss_training_rows(spark: SparkSession, root: str, store: str) -> DataFrame:
-    rows = ml.stratified_split(loss_plans.loss_features(spark, root), "loss_label", LOSS_KEY)
+    features = materialize(spark, loss_plans.loss_features(spark, root), store, "loss_features")
+    rows = ml.stratified_split(features, "loss_label", LOSS_KEY)
     return materialize(spark, rows, store, "loss_training_rows")
 
 
@@ -220,30 +222,22 @@ def predict_loss(spark: SparkSession, root: str, store: str | None = None) -> Da
 
 
 def model_roundtrip(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Score every loss feature row with the fitted model and with its reload
-    in a new session; ``same`` says whether the probabilities agree."""
+    """Score every loss feature row with the fitted model and with its reload;
+    ``same`` says whether the probabilities agree.  Both score one stored copy
+    of the rows, so a difference can only come from the model."""
     store = store or run_dir(spark, "loss-model")
-    model, _ = fit_loss_model(spark, root, store)
-    rows = loss_plans.loss_features(spark, root)
-    before = model.transform(rows).select(*LOSS_KEY, ml.prob_of().alias("probability_before"))
-    fresh = spark.newSession()
+    model, rows = fit_loss_model(spark, root, store)
     reloaded = PipelineModel.load(os.path.join(store, "models", "loss_forest"))
-    rows_again = loss_plans.loss_features(fresh, root)
-    after_path = os.path.join(store, f"reloaded_scores-{uuid.uuid4().hex[:8]}")
-    reloaded.transform(rows_again).select(
-        *LOSS_KEY, ml.prob_of().alias("probability_after")
-    ).write.parquet(after_path)
-    after = spark.read.parquet(after_path)
-    return before.join(after, LOSS_KEY).withColumn(
-        "same", F.col("probability_before") == F.col("probability_after")
-    )
+    before = model.transform(rows).select(*rows.columns, ml.prob_of().alias("probability_before"))
+    after = reloaded.transform(before).select(*LOSS_KEY, "probability_before", ml.prob_of().alias("probability_after"))
+    return after.withColumn("same", F.col("probability_before") == F.col("probability_after"))
 
 
 # ---- behaviour model -----------------------------------------------------------------------
 
 
 def behavior_training_rows(spark: SparkSession, root: str, store: str) -> DataFrame:
-    features = behavior_plans.behavior_features(spark, root)
+    features = materialize(spark, behavior_plans.behavior_features(spark, root), store, "behavior_features")
     rows = features.withColumn("anomaly_type", bo.anomaly_type())
     rows = ml.stratified_split(rows, "anomaly_type", LOSS_KEY)
     return materialize(spark, rows, store, "behavior_training_rows")
@@ -285,11 +279,10 @@ def predict_behavior(spark: SparkSession, root: str, store: str | None = None) -
 
 
 def rule_verdict_pairs(spark: SparkSession, root: str) -> DataFrame:
-    scored = loss_plans.transformer_loss_scores(spark, root)
-    labels = loss_plans.loss_labels(spark, root)
-    return scored.join(labels.select(*LOSS_KEY, "loss_label"), LOSS_KEY).select(
-        F.col("loss_label").alias("actual"), F.col("theft_detected").cast("int").alias("predicted")
-    )
+    """Loss label and rule verdict of every balanced hour, from one pass over the balance."""
+    balance = loss_plans.energy_balance(spark, root)
+    scored = bal.score_transformer_losses(balance.withColumn("actual", rules.loss_label("reported_loss_ratio")), keep=["actual"])
+    return scored.select("actual", F.col("theft_detected").cast("int").alias("predicted"))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +290,9 @@ def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    return ml.classification_report(confusion_matrix(spark, root))
+    """Quality of the loss rule; the four counts are stored, as the report reads them several times."""
+    matrix = materialize(spark, confusion_matrix(spark, root), run_dir(spark, "loss-rule"), "confusion_matrix")
+    return ml.classification_report(matrix)
 
 
 # ---- unsupervised --------------------------------------------------------------------------

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,9 +35,12 @@ def append_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> str:
     return run
 
 
-def read_appended(spark: SparkSession, path: str, run: str | None = None) -> DataFrame:
-    """Read a date-partitioned fact table back, with ``run`` only the rows that run wrote."""
-    rows = spark.read.parquet(path)
+def read_appended(spark: SparkSession, path: str, run: str | None = None, schema: StructType | None = None) -> DataFrame:
+    """Read a date-partitioned fact table back, with ``run`` only the rows that run wrote.
+
+    With ``schema``, the columns wanted, a table that has no rows yet can be read too.
+    """
+    rows = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     return (rows if run is None else rows.where(F.col("run_id") == run)).drop("date", "run_id")
 
 

@@ -123,7 +123,10 @@ def tracked(readings: DataFrame) -> DataFrame:
 
 
 def score_rows(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Model scores for rows with full history, the loss rule for the rest."""
+    """Model scores for rows with full history, the loss rule for the rest.
+
+    One pass: model and rule score every row, so the stateful step before it runs once.
+    """
     cal = calendar_columns("timestamp")
     r = rules.loss_ratio("energy_supplied_kwh", "energy_consumed_kwh")
     base = rows.withColumns(
@@ -132,25 +135,14 @@ def score_rows(rows: DataFrame, model: PipelineModel) -> DataFrame:
             "loss_ratio": F.col("reported_loss_ratio"), "_r": r,
         }
     )
-    eligible = base.where(F.col("eligible"))
-    p = ml.prob_of()
-    by_model = model.transform(eligible).select(
+    p, by_rule, eligible = ml.prob_of(), rules.loss_probability("_r", "timestamp"), F.col("eligible")
+    return model.transform(base.withColumn("_rule_p", by_rule)).select(
         "transformer_id", "timestamp", "created_at", "is_late",
-        F.lit("trained_random_forest").alias("model_used"),
+        F.when(eligible, "trained_random_forest").otherwise("rule_based_fallback").alias("model_used"),
         F.round("_r", 4).alias("loss_ratio"),
-        F.round(p, 3).alias("theft_probability"),
-        (p > 0.5).alias("theft_detected"),
-    )
-    rest = base.where(~F.col("eligible"))
-    prob = rules.loss_probability("_r", "timestamp")
-    by_rule = rest.select(
-        "transformer_id", "timestamp", "created_at", "is_late",
-        F.lit("rule_based_fallback").alias("model_used"),
-        F.round("_r", 4).alias("loss_ratio"),
-        F.round(prob, 3).alias("theft_probability"),
-        (prob > 0.6).alias("theft_detected"),
-    )
-    return by_model.unionByName(by_rule).select(*OUTPUT_COLUMNS)
+        F.round(F.when(eligible, p).otherwise(F.col("_rule_p")), 3).alias("theft_probability"),
+        F.when(eligible, p > 0.5).otherwise(F.col("_rule_p") > 0.6).alias("theft_detected"),
+    ).select(*OUTPUT_COLUMNS)
 
 
 def _paths(store: str) -> dict[str, str]:

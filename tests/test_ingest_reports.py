@@ -1,9 +1,10 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
+from gridloss.operators.ingest import append_readings
 from gridloss.plans import ingest, monitoring
+from gridloss.sources.tables import Tables
 from tests.oracle import assert_same, reference_sql
 
 PURE = [
@@ -34,15 +35,18 @@ def test_detect_meter_readings_and_replay(spark, sf01, workdir):
     # every post is either accepted or rejected, never both
     posts = spark.read.parquet(os.path.join(sf01, "reading_posts.parquet")).count()
     assert out.count() + rejects.count() == posts
-    # replaying the posts against the new store accepts nothing new
-    from gridloss.operators import ingest as ig
-    from gridloss.sources.records import validate_records
-    from gridloss.sources.tables import Tables
-
-    t = Tables(spark, sf01)
-    stored = spark.read.parquet(os.path.join(workdir, "meter_readings"))
-    again = ig.screen_posts(validate_records(t.reading_posts), t.meters, stored)
-    assert again.where(F.col("reject_reason").isNull()).count() == 0
+    stored = ingest.stored_readings(spark, sf01, workdir)
+    assert stored.count() == spark.read.parquet(os.path.join(sf01, "meter_readings.parquet")).count() + out.count()
+    # running again into the same store accepts nothing new and adds no reading
+    again = ingest.detect_meter_readings(spark, sf01, store=workdir)
+    assert again.count() == 0
+    assert ingest.stored_readings(spark, sf01, workdir).count() == stored.count()
+
+
+def test_appending_does_not_shuffle_the_stored_readings(spark, sf01):
+    stored = Tables(spark, sf01).meter_readings
+    plan = append_readings(stored, stored.limit(0))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Join" not in plan
 
 
 def test_meter_history_requires_meter(spark, sf01):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from gridloss.plans import location
 from tests.oracle import assert_same, reference_sql
@@ -73,3 +74,20 @@ def test_dashboard_sections_equal_their_queries(spark, sf01):
         got = report.where(F.col("section") == section).select("row").collect()
         want = df.select(F.to_json(F.struct(*df.columns)).alias("row")).collect()
         assert len(got) == len(want) > 0, section
+
+
+def test_statistics_by_district_add_up(spark, sf01):
+    for job, key in ((location.monthly_trend, "month"), (location.detection_method_stats, "detection_method")):
+        whole, parts = job(spark, sf01), job(spark, sf01, by=("district", "province"))
+        count = next(c for c in whole.columns if c in ("count", "incident_count"))
+        summed = parts.groupBy(key).agg(F.sum(count).alias(count))
+        assert parts.count() > whole.count() > 0
+        assert sorted(summed.collect(), key=str) == sorted(whole.select(key, count).collect(), key=str)
+
+
+def test_map_feed_filters(spark, sf01):
+    point = ["type", "report_id", "transformer_id", "date"]
+    high = location.map_feed(spark, sf01).where("severity = 'high'").select(*point)
+    assert high.exceptAll(location.map_feed(spark, sf01, severity="high").select(*point)).count() == 0 < high.count()
+    bypass = location.map_feed(spark, sf01, theft_type="bypass").select("type", "title").distinct().collect()
+    assert [tuple(r) for r in bypass] == [("incident", "Theft Incident: bypass")]

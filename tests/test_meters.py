@@ -1,9 +1,10 @@
 import pytest
 
-from gridloss.operators.series import series_frame, series_frame_plain
+from gridloss.operators.series import series_frame
 from gridloss.functions.rolling import full_mean, full_std
 from gridloss.plans import meter
 from gridloss.sources.tables import Tables
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tests.oracle import assert_same, reference_sql
 
@@ -21,7 +22,7 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 def test_split_series_equals_whole_series(spark, sf01):
-    """Splitting hot meters into chunks with a halo gives the same windows."""
+    """Splitting hot meters into parts with a halo gives the same windows."""
     readings = Tables(spark, sf01).meter_readings.select("meter_id", "timestamp", "energy_consumed_kwh")
 
     def build(w):
@@ -34,7 +35,9 @@ def test_split_series_equals_whole_series(spark, sf01):
 
     sums = {"total": F.col("energy_consumed_kwh"), "rows": F.lit(1)}
     split = series_frame(readings, "meter_id", build, split_rows=400, whole=sums)
-    whole = series_frame_plain(readings, "meter_id", build, whole=sums)
+    meter = Window.partitionBy("meter_id")
+    whole = readings.withColumns(build(meter.orderBy("timestamp")))
+    whole = whole.withColumns({name: F.sum(x).over(meter) for name, x in sums.items()})
     split = split.withColumn("total", F.round("total", 6))
     whole = whole.withColumn("total", F.round("total", 6))
     diff = split.exceptAll(whole).count() + whole.exceptAll(split).count()

@@ -13,8 +13,19 @@ def executed_plan(df) -> str:
 
 
 def shuffles(plan: str) -> int:
-    """Shuffle exchanges (broadcasts excluded), counting a reused exchange once."""
-    return len(re.findall(r"(?<!Broadcast)Exchange (hashpartitioning|rangepartitioning|SinglePartition)", plan))
+    """Shuffle exchanges of the rows themselves, counting a reused exchange once.
+
+    Broadcasts are left out together with what builds them: bounded lists, such as
+    how the series of very large entities are split.
+    """
+    found, below = 0, None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if below is not None and depth > below:
+            continue
+        below = depth if "BroadcastExchange" in line else None
+        found += bool(re.search(r"(?<!Broadcast)Exchange (hashpartitioning|rangepartitioning|SinglePartition)", line))
+    return found
 
 
 def test_meter_features_take_one_shuffle(spark, sf01):
