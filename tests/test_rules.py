@@ -167,9 +167,14 @@ def test_consumption_change_from_zero(spark):
     assert out == [0.0, 0.0, None, -1.0]
 
 
-def test_weak_label_sums_are_exact_doubles():
-    # 0.4 + 0.1 and 0.15 + 0.35 are not above 0.5 as doubles
-    assert not (0.4 + 0.1 > 0.5) and not (0.15 + 0.35 > 0.5) and (0.2 + 0.3 <= 0.5)
+def test_weak_labels_need_a_score_above_one_half(spark):
+    # made-up meters: two whose findings add up to just 0.5, one above it
+    scores = spark.createDataFrame(
+        [("a", 0.4, 0.1), ("b", 0.15, 0.35), ("c", 0.4, 0.15)], "meter_id string, x double, y double"
+    ).select("meter_id", (F.col("x") + F.col("y")).alias("theft_score"))
+    rows = scores.select("meter_id", F.lit("2025-03-01").cast("timestamp").alias("timestamp"))
+    labels = {r["meter_id"]: r["label"] for r in mo.meter_weak_labels(rows, scores).collect()}
+    assert labels == {"a": 0, "b": 0, "c": 1}
 
 
 @pytest.mark.parametrize("n,level", [(1, "low"), (2, "medium"), (4, "medium"), (5, "high"), (9, "high"), (10, "critical")])
