@@ -23,16 +23,20 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def byte_bpe(path: str) -> tiktoken.Encoding:
     """The byte-level BPE in a ``tokenizers`` JSON file whose ids follow its merges.
 
-    ``tiktoken`` gives the same ids as ``tokenizers`` several times faster.
+    ``tiktoken`` gives the same ids as ``tokenizers`` several times faster.  The
+    file's added tokens are its special tokens.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        stored = json.load(file)
+    vocabulary, added = stored["model"]["vocab"], stored["added_tokens"]
+    if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
     # such files write bytes as characters: printable ones as themselves, the rest from U+0100 on
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
-    special = {token: i for token, i in vocabulary.items() if token.startswith("<|") and token.endswith("|>")}
+    special = {token["content"]: token["id"] for token in added}
     ranks = {token: i for token, i in ranks.items() if i not in special.values()}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
@@ -49,7 +53,8 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0)
     Pieces of one length form a bucket from which batches can be drawn: no
     sequence needs padding or holds two documents.  ``tokenizer`` is a byte-level
     BPE in a ``tokenizers`` JSON file that all executors can open; ``end_id``
-    closes each document.  A null text is empty and yields the end id alone.
+    closes each document.  A null text is empty and yields the end id alone.  An
+    added token of the file, such as ``<|endoftext|>``, is one id wherever a text holds it.
 
     Returns, per piece, ``doc`` (the other columns), ``start``, ``length`` (the
     bucket), ``ids`` (unsigned little-endian 32-bit), ``doc_tokens``,
@@ -63,7 +68,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, end_id: int = 0)
         for part, texts in text_slices(batches, 1 << 19):
             owner, start, length, total, ids = [], [], [], [], []
             for i, text in enumerate(texts):
-                every = np.array([*encoding.encode_ordinary(text.decode()), end_id], "<u4").tobytes()
+                every = np.array([*encoding.encode(text.decode(), allowed_special="all"), end_id], "<u4").tobytes()
                 n, at = len(every) // 4, 0
                 for size in binary_lengths(n, longest):
                     owner.append(i)

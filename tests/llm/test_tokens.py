@@ -10,7 +10,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gridloss.llm.packing import binary_lengths, pack, write_buckets
+from gridloss.llm.packing import binary_lengths, byte_bpe, pack, write_buckets
 from gridloss.llm.sentence_pieces import encode_documents
 
 SCHEMA = "doc_id long, text string, ids string, start int"
@@ -36,9 +36,15 @@ def test_binary_lengths():
         assert sum(sizes) == n and all(s & (s - 1) == 0 for s in sizes) and len(set(sizes[n // 1024 :])) == len(sizes) - n // 1024
 
 
+def test_added_tokens_are_one_id():
+    library, encoding = Tokenizer.from_file(BYTE_BPE), byte_bpe(BYTE_BPE)
+    text = "one  <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext"
+    ids = encoding.encode(text, allowed_special="all")
+    assert ids == library.encode(text, add_special_tokens=False).ids and ids.count(50256) == 3
+
+
 def test_pieces_hold_each_id_once(spark, workdir):
     library = Tokenizer.from_file(BYTE_BPE)
-    library.encode_special_tokens = True
     expected = sorted(np.array([*library.encode(t or "", add_special_tokens=False).ids, 0], "<u4").tobytes() for t in texts())
     pieces = pack(frame(spark), BYTE_BPE, 256)
     rows, whole = pieces.collect(), defaultdict(list)
