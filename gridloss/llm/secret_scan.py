@@ -29,13 +29,14 @@ WINDOW = 20
 #: Least entropy of a window in bits a character, by the characters of the whole candidate.
 CLASSES = {"^[0-9]+$": 3.0, "^[0-9A-F]+$": 3.3, "^[A-Za-z]+$": 3.9}
 OTHER_CLASS = 3.8
-#: Candidates that look random but are none: UUIDs, folders, dates, alphabets, examples.
+#: Candidates that look random but are none: UUIDs, folders, dates.
 ALLOWED = [
     r"^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"^/?([a-z_-]+/)+[a-z_-]*$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[0-9TZ-]*$",
-    r"(?i)abcdefghijk|0123456789|example",
 ]
+#: Signs of alphabets and examples, in any case.  No window that touches one counts; the rest of the candidate does.
+ALLOWED_WORDS = ["abcdefghijk", "0123456789", "example"]
 
 _FOUND = "array<struct<start:int,match:string>>"
 
@@ -59,6 +60,7 @@ def _matches(text: Column, pattern: str) -> Column:
 def high_entropy(candidate: Column, least: Column) -> Column:
     """First start and last end of the windows of ``candidate`` whose entropy reaches ``least``, else nulls.
 
+    Windows that hold a space don't count.
     Sliding by one character changes two counts.  With c log2 c tabulated for all
     counts, the entropy follows from the change of their sum.
     """
@@ -80,7 +82,8 @@ def high_entropy(candidate: Column, least: Column) -> Column:
         )
         total = now["sum"] + change
         after = F.transform(counts, lambda c, i: c + (i == new).cast("int") - F.coalesce((i == old).cast("int"), F.lit(0)))
-        high = (move["i"] >= WINDOW - 1) & (F.lit(log2(WINDOW)) - total / WINDOW >= least - 1e-9)
+        spaces = F.get(counts, F.lit(32)) + (new == 32).cast("int") - F.coalesce((old == 32).cast("int"), F.lit(0))
+        high = (move["i"] >= WINDOW - 1) & (spaces == 0) & (F.lit(log2(WINDOW)) - total / WINDOW >= least - 1e-9)
         return F.struct(
             after.alias("counts"),
             total.alias("sum"),
@@ -98,7 +101,10 @@ def _entropy_spans(text: Column) -> Column:
         least = F.lit(OTHER_CLASS)
         for pattern, bits in reversed(CLASSES.items()):
             least = F.when(x["match"].rlike(pattern), bits).otherwise(least)
-        return F.struct(x["start"].alias("start"), high_entropy(x["match"], least).alias("part"))
+        rest = x["match"]
+        for word in ALLOWED_WORDS:
+            rest = F.regexp_replace(rest, f"(?i){word}", " " * len(word))
+        return F.struct(x["start"].alias("start"), high_entropy(rest, least).alias("part"))
 
     allowed = "|".join(f"({p})" for p in ALLOWED)
     unknown = F.filter(_matches(text, CANDIDATE), lambda x: ~x["match"].rlike(allowed))

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from math import log2
 
-from gridloss.llm.secret_scan import ALLOWED, masked, scan
+from gridloss.llm.secret_scan import ALLOWED, ALLOWED_WORDS, masked, scan
 
 SCHEMA = "doc_id long, text string, spans string, start int"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -23,7 +23,8 @@ def by_entropy(text):
             continue
         least = next((b for p, b in (("[0-9]+", 3.0), ("[0-9A-F]+", 3.3), ("[A-Za-z]+", 3.9)) if re.fullmatch(p, m[0])), 3.8)
         bits = [-sum(c / 20 * log2(c / 20) for c in Counter(m[0][i : i + 20]).values()) for i in range(len(m[0]) - 19)]
-        high = [i for i, b in enumerate(bits) if b >= least - 1e-9]
+        word = re.compile("|".join(ALLOWED_WORDS), re.I)
+        high = [i for i, b in enumerate(bits) if b >= least - 1e-9 and not any(w.start() < i + 20 and w.end() > i for w in word.finditer(m[0]))]
         if high:
             yield m.start() + high[0], 3, m.start() + high[-1] + 20, "entropy"
 
@@ -38,6 +39,7 @@ def texts():
         lambda: "AKIA" + some("ABCXYZ019", r.randint(0, 24)),
         lambda: some("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/", r.randint(3, 60)),
         lambda: some("0123456789", r.randint(3, 40)),
+        lambda: r.choice(["Example", "/example/", "0123456789", "-abcdefghijk="]),
         lambda: "123e4567-e89b-12d3-a456-426614174000 and " + "ab" * 15,
     ]
     made = ["".join(r.choice(parts)() for _ in range(r.randint(0, 14))) for _ in range(300)]
@@ -63,3 +65,12 @@ def test_spans_and_masked_texts(spark):
     assert masked(docs).columns == docs.columns
     assert sorted(str(x.text) for x in masked(docs).collect()) == sorted(clean)
     assert masked(docs.limit(0)).count() == 0
+
+
+def test_allowed_words_hide_only_themselves(spark):
+    key = "q7Zt0XvB3mKd9RfW1sLp5NcY8hJg"  # made up for the test
+    texts = [f"/example/{key}", f"my-example-id={key}", f"{key}_0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "x7Q-example-Zt0XvB3mKd9R"]
+    rows = masked(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert all(key[:20] not in r.text and "[secret]" in r.text for r in rows[:3])
+    assert [r.text for r in rows[3:]] == texts[3:]
+    assert "example" in rows[0].text and "example" in rows[1].text and "0123456789" in rows[2].text
