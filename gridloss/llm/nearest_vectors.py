@@ -59,12 +59,21 @@ def adaptive_scan(stored: np.ndarray, query: np.ndarray, k: int, doubt: float =
     return np.concatenate((np.flatnonzero(whole <= limit * (1 + 1e-5) + 1e-9), alive))
 
 
+def distinct(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Indices that leave one of each row whose id and vector both repeat."""
+    names, number = np.unique(ids, return_inverse=True)
+    if len(names) == len(ids):
+        return np.arange(len(ids))
+    return np.sort(np.unique(np.column_stack((number, vectors)), axis=0, return_index=True)[1])
+
+
 def search(
     vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 20_000, probed: float = 0.8, list_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, other than the query's own row.
 
-    Both tables have ``vec_id`` and ``embedding``.  Centres are fitted to at most
+    Both tables have ``vec_id``, which names a vector, and ``embedding``; a row that
+    repeats counts once.  Centres are fitted to at most
     ``sample_rows`` vectors, chosen by a hash; every vector is indexed.  A query visits
     the share ``probed`` of the lists, nearest first, and more if those hold too few
     rows.  A list with more than ``list_rows`` rows is searched in blocks.  Vectors
@@ -91,7 +100,8 @@ def search(
 
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed = saved(vectors.mapInArrow(place, f"key long, vec_id long, embedding {kind}"), "listed-vectors")
-    counts = {r["key"]: r["count"] for r in placed.where("key >= 0").groupBy("key").count().collect()}  # one per list
+    held_ids = placed.where("key >= 0").groupBy("key").agg(F.count_distinct("vec_id").alias("ids"))
+    counts = {r["key"]: r["ids"] for r in held_ids.collect()}  # one per list
 
     def ask(batches):
         for batch in batches:
@@ -125,11 +135,14 @@ def search(
                     continue
                 (_, original), = matrices(every.take(pa.array(have)))
                 (_, wanted), = matrices(every.take(pa.array(asking)))
+                # copies of a row share their id and list, so they always meet in one block
+                once, asked_once = distinct(ids[have], original), distinct(ids[asking], wanted)
+                have, original, asking, wanted = have[once], original[once], asking[asked_once], wanted[asked_once]
                 stored, turn = units(original), turned(original.shape[1])
                 wanted = units(wanted)
                 fast, queries_ = (stored @ turn).astype("f4"), (wanted @ turn).astype("f4")
                 for i, q in enumerate(asking.tolist()):
-                    near = adaptive_scan(fast, queries_[i], k + 1)
+                    near = adaptive_scan(fast, queries_[i], k + 1)  # one more for the query's own row
                     near = near[ids[have[near]] != ids[q]]
                     score = (stored[near] * wanted[i]).sum(1)
                     best = np.lexsort((ids[have[near]], -score))[:k]

@@ -70,3 +70,15 @@ def test_neighbours(spark, list_rows):
         total += len(best)
     assert right >= 0.95 * total and len(got) > 100
     assert search(table.limit(0), table).count() == near_duplicates(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("sample_rows", [20_000, 1])
+def test_repeated_rows_count_once(spark, sample_rows):
+    data = [(i, v, 1, 2) for i, v in enumerate(np.random.default_rng(8).normal(size=(90, 24)).astype("f4").tolist())]
+    table = spark.createDataFrame([*data[:9] * 9, *data * 2], SCHEMA).coalesce(1)
+    score, got = cosines(data), {}
+    for r in search(table, table.where("vec_id < 30"), probed=1.0, sample_rows=sample_rows).collect():
+        got.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    assert sorted(got) == list(range(30))
+    assert all(sorted(rank for rank, _ in x) == [1, 2, 3, 4, 5] and len({j for _, j in x}) == 5 for x in got.values())
+    assert sum(len({j for _, j in x} & set(np.argsort(-score[i])[:5].tolist())) for i, x in got.items()) >= 0.95 * 150
