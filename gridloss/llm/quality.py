@@ -62,21 +62,25 @@ def held_out() -> Column:
 def train(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> AdditiveModel:
     """Fit a model to ``labels`` (``doc_id``, ``quality`` 0 or 1) outside the held-out quarter.
 
-    At most ``most`` labelled rows are used, chosen by a hash of their id; their
-    number doesn't grow with the corpus, so they are broadcast and the fit is local.
+    At most ``most`` different labels are used, chosen by a hash of their id, each with
+    one row of ``docs`` even where several share the id.  Their number doesn't grow
+    with the corpus, so they are broadcast and the fit is local.
     Without labels of both kinds every document gets the same score.
     """
-    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality")
+    usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "quality").distinct()
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     rows = keyed(docs.select("doc_id", "text")).withColumn("doc_id", F.col("doc.doc_id"))
-    rows = rows.join(F.broadcast(chosen), "doc_id").select("text", "n_bytes", "quality")
+    rows = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "text_hash", "n_bytes", "quality")
 
     def measure(batches):
         for part, texts in text_slices(batches):
-            columns = [part.column("quality").cast(pa.int32()), pa.array(list(_features(texts)), pa.list_(pa.float64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["quality", "features"])
+            columns = [part.column("doc_id"), part.column("text_hash"), part.column("quality").cast(pa.int32())]
+            columns.append(pa.array(list(_features(texts)), pa.list_(pa.float64())))
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "quality", "features"])
 
-    found = rows.mapInArrow(measure, "quality int, features array<double>").toPandas()
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    measured = rows.mapInArrow(measure, f"doc_id {kind}, text_hash long, quality int, features array<double>")
+    found = measured.groupBy("doc_id", "quality").agg(F.min_by("features", "text_hash").alias("features")).toPandas()
     # the same order whatever the partitions, so that sums and thus the model are the same
     table = np.array(sorted([q, *f] for q, f in zip(found["quality"], found["features"], strict=True)), float)
     if not len(table):

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 
+from gridloss.llm import quality
 from gridloss.llm.additive_model import fit
 from gridloss.llm.quality import document_quality, good_documents, scored, train
 
@@ -41,3 +42,13 @@ def test_odd_rows(spark):
     kept = good_documents(docs, one)
     assert kept.columns == docs.columns and kept.count() == 4
     assert good_documents(docs.limit(0), one).count() == 0
+
+
+def test_each_label_brings_one_row(spark, monkeypatch):
+    docs = spark.createDataFrame([(i if i < 40 else 3, "word " * (i + 1)) for i in range(400)], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i % 40, i % 2) for i in range(80)], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda features, label: seen.append(len(features)) or fit(features, label))
+    train(docs, labels)
+    assert seen == [sum(zlib.crc32(str(i).encode()) % 4 != 2 for i in range(40))]
+    assert zlib.crc32(b"3") % 4 != 2  # the repeated id is not held out
