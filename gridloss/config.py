@@ -14,6 +14,9 @@ from datetime import datetime, timezone
 # passes its own ``as_of``.
 AS_OF = datetime(2025, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
 
+# Rows stored from here on are new to the stored loss scores.
+REFRESH_SINCE = datetime(2025, 3, 25, 0, 0, 0, tzinfo=timezone.utc)
+
 # Calendar bands, hours inclusive.
 PEAK_HOURS = (18, 22)
 OFF_PEAK_HOURS = (0, 6)

@@ -14,17 +14,20 @@ from gridloss.operators.series import series_frame
 KEY = ["transformer_id", "timestamp"]
 
 
-def meter_rollup(readings: DataFrame, meters: DataFrame) -> DataFrame:
+def meter_rollup(readings: DataFrame, meters: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """Sum consumption and purchases of known meters per transformer and exact time.
 
     Readings whose ``meter_id`` matches no meter are dropped.  Sums skip NULLs
     and give 0 when every value is missing.  The aggregate is partial per task,
-    so a transformer with many meters ships one partial sum per task.
+    so a transformer with many meters ships one partial sum per task.  With
+    ``hours`` (transformer_id, timestamp), only those are summed.
     """
     owners = meters.select("meter_id", "transformer_id").where(F.col("transformer_id").isNotNull())
     joined = readings.select(
         "meter_id", "timestamp", "energy_consumed_kwh", "energy_purchased_kwh"
     ).join(owners, "meter_id")
+    if hours is not None:
+        joined = joined.join(hours, KEY, "left_semi")
     return joined.groupBy(*KEY).agg(
         F.coalesce(F.sum("energy_consumed_kwh"), F.lit(0.0)).alias("energy_consumed_kwh"),
         F.coalesce(F.sum("energy_purchased_kwh"), F.lit(0.0)).alias("energy_purchased_kwh"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloss.operators import data_quality
 from gridloss.operators import meters as mo
 from gridloss.session import checkpoint_dir
 from gridloss.sources.tables import Tables
@@ -79,3 +80,7 @@ def meter_rule_score(spark: SparkSession, root: str) -> DataFrame:
 def raise_meter_alerts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return mo.raise_meter_alerts(mo.rule_scored_readings(t.meter_readings), t.meters)
+
+
+def meter_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    return data_quality.meter_data_quality(_readings(spark, root), Tables(spark, root).meters)

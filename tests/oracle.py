@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import math
 import os
-from importlib import resources
 
 import duckdb
 import pandas as pd
 
+from gridloss.plans.reference import reference_sql
+
+__all__ = ["assert_same", "duck", "reference_sql"]
+
 TABLES = [
     "transformers", "meters", "meter_readings", "reading_posts", "transformer_readings",
     "incident_reports", "hotspots", "alert_resolutions",
 ]
 
 
-def reference_sql(name: str, package: str = "gridloss.plans") -> str:
-    return resources.files(package).joinpath(f"{name}.sql").read_text()
-
-
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
