@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloss.config import DAY_ROWS, LOSS_RULE, WEEK_ROWS, LossRule
+from gridloss.config import DAY_ROWS, LOSS_RULE, LossRule
 from gridloss.functions import rules
 from gridloss.functions.calendar import calendar_columns
-from gridloss.functions.rolling import full_mean
+from gridloss.functions.rolling import full_mean, week_mean
 from gridloss.operators.series import series_frame
 
 KEY = ["transformer_id", "timestamp"]
@@ -175,11 +175,13 @@ def loss_features(
     def build(w):
         return {
             "loss_ratio_24h_avg": full_mean("loss_ratio", w, DAY_ROWS),
-            "loss_ratio_7d_avg": full_mean("loss_ratio", w, WEEK_ROWS),
             "supply_24h_avg": full_mean("energy_supplied_kwh", w, DAY_ROWS),
         }
 
-    df = series_frame(df, "transformer_id", build, sizes=sizes).select(
+    def build_week(w):
+        return {"loss_ratio_7d_avg": week_mean("loss_ratio_24h_avg", w)}
+
+    df = series_frame(df, "transformer_id", [build, build_week], sizes=sizes).select(
         *KEY, "energy_supplied_kwh", "energy_consumed_kwh", "loss_ratio", "hour", "weekday",
         "is_peak_hour", "loss_ratio_24h_avg", "loss_ratio_7d_avg", "supply_24h_avg", "loss_label",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridloss.config import DAY_ROWS, WEEK_ROWS
 from gridloss.functions.calendar import calendar_columns, is_off_peak
-from gridloss.functions.rolling import full_mean, full_std, full_var
+from gridloss.functions.rolling import full_mean, full_std, full_var, week_mean
 from gridloss.operators.series import series_frame
 
 KEY = ["transformer_id", "timestamp"]
@@ -36,9 +36,14 @@ def _c(x: str | Column) -> Column:
 def baseline_columns(w) -> dict[str, Column]:
     return {
         "current_24h_avg": full_mean(I, w, DAY_ROWS),
-        "current_7d_avg": full_mean(I, w, WEEK_ROWS),
         "voltage_24h_avg": full_mean(V, w, DAY_ROWS),
-        "voltage_7d_avg": full_mean(V, w, WEEK_ROWS),
+    }
+
+
+def week_columns(w) -> dict[str, Column]:
+    return {
+        "current_7d_avg": week_mean("current_24h_avg", w),
+        "voltage_7d_avg": week_mean("voltage_24h_avg", w),
     }
 
 
@@ -110,7 +115,7 @@ def electrical_series(
     out = series_frame(
         base,
         "transformer_id",
-        [_first_stage, _second_stage, _third_stage],
+        [_first_stage, week_columns, _second_stage, _third_stage],
         lookback=WEEK_ROWS + STABILITY_REACH,
         whole=whole,
         sizes=sizes,

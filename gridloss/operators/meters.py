@@ -17,7 +17,6 @@ from gridloss.config import (
     FINDING_THRESHOLDS,
     FINDING_WEIGHTS,
     METER_LIMITS,
-    WEEK_ROWS,
     AlertBands,
     FindingThresholds,
     FindingWeights,
@@ -25,7 +24,7 @@ from gridloss.config import (
 )
 from gridloss.functions import rules
 from gridloss.functions.calendar import calendar_columns, is_off_peak
-from gridloss.functions.rolling import full_mean, full_std
+from gridloss.functions.rolling import full_mean, full_std, week_mean
 from gridloss.operators.series import series_frame
 
 KEY = ["meter_id", "timestamp"]
@@ -53,11 +52,14 @@ def calendar_feature_columns() -> dict[str, Column]:
 def baseline_columns(w) -> dict[str, Column]:
     return {
         "consumption_24h_avg": full_mean(KWH, w, DAY_ROWS),
-        "consumption_7d_avg": full_mean(KWH, w, WEEK_ROWS),
         "consumption_stability_24h": full_std(KWH, w, DAY_ROWS),
     }
 
 
+def week_columns(w) -> dict[str, Column]:
+    return {"consumption_7d_avg": week_mean("consumption_24h_avg", w)}
+
+
 def absolute_deviation_columns() -> dict[str, Column]:
     e, k = F.col(EXPECTED), F.col(KWH)
     dev_abs = F.abs(e - k)
@@ -138,10 +140,8 @@ def calendar_features(readings: DataFrame) -> DataFrame:
 
 
 def consumption_baselines(readings: DataFrame) -> DataFrame:
-    def build(w):
-        return baseline_columns(w)
-
-    return series_frame(readings.select(*KEY, KWH), "meter_id", build).drop(KWH)
+    found = series_frame(readings.select(*KEY, KWH), "meter_id", [baseline_columns, week_columns])
+    return found.select(*KEY, "consumption_24h_avg", "consumption_7d_avg", "consumption_stability_24h")
 
 
 def consumption_deviation(readings: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def meter_features(
         "_wd_sum": F.when(~weekend, k),
         "_wd_n": F.when(~weekend & k.isNotNull(), 1).otherwise(0),
     }
-    featured = series_frame(base, "meter_id", build, whole=whole)
+    featured = series_frame(base, "meter_id", [build, week_columns], whole=whole)
     ratio = _ratio(
         F.when(F.col("_we_n") > 0, F.col("_we_sum") / F.col("_we_n")),
         F.when(F.col("_wd_n") > 0, F.col("_wd_sum") / F.col("_wd_n")),
