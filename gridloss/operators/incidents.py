@@ -35,11 +35,15 @@ def triage_reports(reports: DataFrame, transformers: DataFrame) -> DataFrame:
     ``missing_field:<column>`` for a NULL required field, then
     ``unknown_transformer`` when no transformer matches exactly.
     """
-    distinct = reports.dropDuplicates(["report_id"])
+    return judged_reports(reports.dropDuplicates(["report_id"]), transformers)
+
+
+def judged_reports(reports: DataFrame, transformers: DataFrame) -> DataFrame:
+    """``triage_reports`` for reports among which repeats were, or will be, told apart."""
     sites = transformers.select(
         "transformer_id", *LOCATION, F.lit(True).alias("_known")
     )
-    joined = distinct.join(sites, "transformer_id", "left")
+    joined = reports.join(sites, "transformer_id", "left")
     reason = None
     for c in REQUIRED:
         cond = F.col(c).isNull()
@@ -139,16 +143,27 @@ def merge_totals(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def recent_counts(incidents: DataFrame, as_of: datetime) -> DataFrame:
-    """Per named district: incidents dated within 30 and 90 days of ``as_of``."""
-    d = F.col("incident_date")
-    return (
-        incidents.where(_named() & (d >= _since(as_of, 90)))
-        .groupBy("district", "province")
-        .agg(
-            F.count_if(d >= _since(as_of, 30)).alias("_n30"),
-            F.count(F.lit(1)).alias("_n90"),
-        )
+def day_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents per named district and calendar day; counts of separate batches add up."""
+    return incidents.where(_named()).groupBy("district", "province", F.to_date("incident_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+
+
+def merge_days(a: DataFrame, b: DataFrame, as_of: datetime) -> DataFrame:
+    """Daily counts of two disjoint sets of incidents, without days too old to count at ``as_of``."""
+    both = a.unionByName(b).where(F.col("day") >= F.to_date(_since(as_of, 90)))
+    return both.groupBy("district", "province", "day").agg(F.sum("incidents").alias("incidents"))
+
+
+def recent_counts(days: DataFrame, as_of: datetime) -> DataFrame:
+    """Per named district: incidents within 30 and 90 days of ``as_of``, summed from daily counts."""
+    if as_of.timestamp() % 86_400:
+        raise ValueError("daily counts can only be summed up to a midnight in UTC")
+    since = lambda n: F.col("day") >= F.to_date(_since(as_of, n))
+    return days.groupBy("district", "province").agg(
+        F.coalesce(F.sum(F.when(since(30), F.col("incidents"))), F.lit(0)).alias("_n30"),
+        F.coalesce(F.sum(F.when(since(90), F.col("incidents"))), F.lit(0)).alias("_n90"),
     )
 
 

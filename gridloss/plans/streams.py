@@ -38,3 +38,10 @@ def stream_loss_scoring(spark: SparkSession, root: str, store: str | None = None
         fit_loss_model(spark, root, store)
     loss_scoring.run(spark, root, os.path.join(store, "stream"), model_path)
     return loss_scoring.results(spark, os.path.join(store, "stream"))
+
+
+def streamed_loss_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """What streamed loss scoring knows of each row before any trained model: late or not, history, rule score."""
+    store = store or run_dir(spark, "loss-history")
+    loss_scoring.run(spark, root, store)
+    return loss_scoring.history(spark, store)

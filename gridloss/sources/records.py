@@ -49,19 +49,20 @@ def parse_time(text: Column) -> Column:
     )
 
 
-def validate_records(posts: DataFrame) -> DataFrame:
+def validate_records(posts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of every post, or the first reason it is rejected.
 
     Reasons in checking order: ``invalid_json``, ``missing_field:<key>`` for
     meter_id, energy_consumed_kwh and timestamp, ``invalid_number:energy_consumed_kwh``,
     ``invalid_timestamp``, then ``invalid_number:<key>`` for the optional numbers.
+    ``keep`` names further columns of the posts to carry.
     """
     strict = {"allowSingleQuotes": "false"}
     # the parser ignores what follows a complete value, so a mark behind the body must be reached
     marked = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>", strict)
     whole = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == "end")
     m = F.when(whole, F.from_json("body", "map<string,string>", strict))
-    df = posts.select("post_id", "received_at", m.alias("_m"))
+    df = posts.select("post_id", "received_at", *keep, m.alias("_m"))
 
     def val(k: str) -> Column:
         return F.col("_m").getItem(k)
@@ -94,8 +95,9 @@ def validate_records(posts: DataFrame) -> DataFrame:
         "post_id",
         "received_at",
         "reject_reason",
+        *keep,
         *[F.when(ok, c).alias(n) for n, c in parsed.items()],
     ).select(
         "post_id", "received_at", "reject_reason", "meter_id", "timestamp", "energy_consumed_kwh",
-        *OPTIONAL_NUMBERS, "reading_source",
+        *OPTIONAL_NUMBERS, "reading_source", *keep,
     )

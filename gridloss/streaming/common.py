@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridloss.sources.sinks import exists
 from gridloss.sources.tables import SCHEMAS, conform
 
 
@@ -28,67 +28,39 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     )
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    """A copy of ``schema`` with the partition column; ``StructType.add`` would change the original."""
-    return T.StructType([*(f for f in schema.fields if f.name != "batch_id"), T.StructField("batch_id", T.LongType())])
+def _batches(spark: SparkSession, base: str) -> list[int]:
+    """Ids of the written batches, from the folder names alone."""
+    if not exists(spark, base):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = (status.getPath().getName() for status in files.listStatus(folder))
+    return sorted(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
 
 
-def _written(spark: SparkSession, base: str, full) -> DataFrame | None:
-    """The written table, or None before its first row.  Any fault but a missing path is raised.
+def read_batch(spark: SparkSession, base: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote, from its own folder; none if it wrote none."""
+    path = os.path.join(base, f"batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
-    A table without files has no partitions yet; a plan over it would break once they appear.
-    """
-    try:
-        df = spark.read.schema(full).parquet(base)
-        return df if df.inputFiles() else None
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def read_batch(spark: SparkSession, base: str, schema, batch_id: int) -> DataFrame:
-    """The rows that one batch wrote; none if it wrote none."""
-    full = _with_batch(schema)
-    df = _written(spark, base, full)
-    if df is None:
-        return spark.createDataFrame([], full).drop("batch_id")
-    return df.where(F.col("batch_id") == batch_id).drop("batch_id")
-
-
-def read_batches(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
-    """Rows of the written batches (those below ``before`` when given)."""
-    full = _with_batch(schema)
-    df = _written(spark, base, full)
-    if df is None:
-        return spark.createDataFrame([], full).drop("batch_id")
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    return df.drop("batch_id")
-
-
-def latest_batch(spark: SparkSession, base: str, schema, before: int | None = None) -> DataFrame:
+
+def read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """The rows of all written batches."""
+    return spark.read.schema(schema).parquet(base) if _batches(spark, base) else spark.createDataFrame([], schema)
+
+
+def latest_batch(spark: SparkSession, base: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of the highest batch id written so far (below ``before`` when given)."""
-    full = _with_batch(schema)
-    df = _written(spark, base, full)
-    if df is None:
-        return spark.createDataFrame([], full).drop("batch_id")
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], full).drop("batch_id")
-    return df.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of a stored table's files with its declared schema."""
-    raw = (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
-    return conform(raw, SCHEMAS[name])
+    earlier = [b for b in _batches(spark, base) if before is None or b < before]
+    return read_batch(spark, base, schema, earlier[-1] if earlier else -1)
+
+
+def table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """A stream of a stored table's files with its declared schema; None takes all files at once."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return conform(reader.parquet(path), SCHEMAS[name])
 
 
 def run_available(writer) -> None:

@@ -1,13 +1,14 @@
 """District hotspots kept current while incident reports stream in.
 
-Each micro-batch is joined to the (static) transformer table and triaged as
-the batch job does; a report_id accepted by an earlier batch is ignored.
-Accepted incidents and rejects are written under the batch id.  Running
-per-district totals (count, loss, latest date, first site) are carried from
-batch to batch, and the 30- and 90-day counts are recounted at each batch's
-``as_of``, so the hotspot snapshot equals the stored hotspots upserted with
-every incident accepted so far - totals over any batching equal those of one
-batch, and the recent counts age even when a district gets no new report.
+The stream is joined to the (static) transformer table and triaged as the
+batch job does; which reports were accepted earlier is kept as stream state.
+Each batch's outcome is written once under its id and read from there.
+
+From batch to batch two small tables are carried: totals per district (count,
+loss, latest date, first site) and counts per district and day, from which the
+30- and 90-day counts are summed at each batch's ``as_of``.  A batch reads
+these counters and its own rows, however long the stream has run, and totals
+over any batching equal those of one batch.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridloss.config import AS_OF
 from gridloss.operators import incidents as inc
 from gridloss.sources.tables import Tables
 from gridloss.streaming.common import (
     latest_batch,
-    read_batch, read_batches,
+    read_batch,
     run_available,
     source_path,
     table_stream,
@@ -38,45 +38,30 @@ OUTPUT_COLUMNS = [
 
 
 def _paths(store: str) -> dict[str, str]:
-    return {
-        k: os.path.join(store, k)
-        for k in ("incidents", "rejects", "totals", "hotspots", "checkpoint")
-    }
+    names = ("triage", "incidents", "rejects", "totals", "days", "hotspots", "checkpoint")
+    return {k: os.path.join(store, k) for k in names}
 
 
-def _incident_schema(spark: SparkSession, root: str):
-    t = Tables(spark, root)
-    empty = spark.createDataFrame([], t.incident_reports.schema)
-    return inc.accepted_incidents(inc.triage_reports(empty, t.transformers)).schema
-
-
-def _totals_schema(spark: SparkSession, root: str):
-    return inc.district_totals(spark.createDataFrame([], _incident_schema(spark, root))).schema
-
-
-def process_batch(spark: SparkSession, root: str, store: str, reports: DataFrame, batch_id: int,
+def process_batch(spark: SparkSession, root: str, store: str, triaged: DataFrame, batch_id: int,
                   as_of: datetime = AS_OF) -> None:
-    """Triage one batch, add it to the running district totals, recount the
-    30/90-day window and write the batch's hotspot snapshot."""
-    t = Tables(spark, root)
+    """Add one batch of triaged reports to the counters and write the batch's hotspot snapshot."""
     paths = _paths(store)
-    schema = _incident_schema(spark, root)
-    earlier = read_batches(spark, paths["incidents"], schema, batch_id)
-    fresh = reports.join(earlier.select("report_id"), "report_id", "left_anti")
-    triaged = inc.triage_reports(fresh, t.transformers).persist()
-    try:
-        write_batch(inc.accepted_incidents(triaged), paths["incidents"], batch_id)
-        write_batch(inc.rejected_reports(triaged), paths["rejects"], batch_id)
-    finally:
-        triaged.unpersist()
-    accepted = read_batch(spark, paths["incidents"], schema, batch_id)
-    sums = _totals_schema(spark, root)
-    previous = latest_batch(spark, paths["totals"], sums, batch_id)
-    write_batch(inc.merge_totals(previous, inc.district_totals(accepted)), paths["totals"], batch_id)
-    totals = read_batch(spark, paths["totals"], sums, batch_id)
-    so_far = read_batches(spark, paths["incidents"], schema, batch_id + 1)
-    counts = inc.with_recent(totals, inc.recent_counts(so_far, as_of))
-    write_batch(inc.apply_counts(t.hotspots, counts, as_of), paths["hotspots"], batch_id)
+    write_batch(triaged, paths["triage"], batch_id)
+    triaged = read_batch(spark, paths["triage"], triaged.schema, batch_id)
+    accepted = inc.accepted_incidents(triaged)
+    write_batch(accepted, paths["incidents"], batch_id)
+    write_batch(inc.rejected_reports(triaged), paths["rejects"], batch_id)
+
+    def carried(name: str, new: DataFrame, merge) -> DataFrame:
+        before = latest_batch(spark, paths[name], new.schema, batch_id)
+        write_batch(merge(before, new), paths[name], batch_id)
+        return read_batch(spark, paths[name], new.schema, batch_id)
+
+    totals = carried("totals", inc.district_totals(accepted), inc.merge_totals)
+    days = carried("days", inc.day_counts(accepted), lambda a, b: inc.merge_days(a, b, as_of))
+    counts = inc.with_recent(totals, inc.recent_counts(days, as_of))
+    hotspots = Tables(spark, root).hotspots
+    write_batch(inc.apply_counts(hotspots, counts, as_of), paths["hotspots"], batch_id)
 
 
 def run(spark: SparkSession, root: str, store: str, reports_path: str | None = None,
@@ -86,8 +71,10 @@ def run(spark: SparkSession, root: str, store: str, reports_path: str | None = N
         spark, reports_path or source_path(root, "incident_reports"), "incident_reports",
         files_per_trigger,
     )
+    # a rejected report may come again and be accepted; an accepted one counts once
+    triaged = inc.judged_reports(stream, Tables(spark, root).transformers).dropDuplicates(["report_id", "reject_reason"])
     writer = (
-        stream.writeStream.option("checkpointLocation", paths["checkpoint"])
+        triaged.writeStream.option("checkpointLocation", paths["checkpoint"])
         .foreachBatch(lambda df, bid: process_batch(spark, root, store, df, bid, as_of))
     )
     run_available(writer)
@@ -95,8 +82,7 @@ def run(spark: SparkSession, root: str, store: str, reports_path: str | None = N
 
 def results(spark: SparkSession, root: str, store: str) -> DataFrame:
     """The hotspot table after the latest batch."""
-    schema = inc.update_hotspots(
-        Tables(spark, root).hotspots.limit(0),
-        spark.createDataFrame([], _incident_schema(spark, root)),
-    ).schema
+    t = Tables(spark, root)
+    none = inc.accepted_incidents(inc.triage_reports(t.incident_reports.limit(0), t.transformers))
+    schema = inc.update_hotspots(t.hotspots.limit(0), none).schema
     return latest_batch(spark, _paths(store)["hotspots"], schema).select(*OUTPUT_COLUMNS)

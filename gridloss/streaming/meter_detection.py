@@ -1,27 +1,34 @@
 """Meter-reading detection over posts as they arrive.
 
-Each micro-batch is validated, screened against the stored readings and
-against every reading accepted by earlier batches, scored by the meter rule,
-and written - accepted readings, rejects and alerts - under its batch id.
-A restarted stream replays at most the unfinished batch, which overwrites
-its own output, so no post is lost or counted twice.  Readings of any age are
-accepted: there is no watermark, because a late-data cut-off would silently
-drop valid readings.
+Which times of a meter are taken is stream state: one entry holds a week of one
+meter.  The stored readings enter the state with the first batch, so later
+batches read neither them nor what earlier batches accepted.  A post is refused
+when its (meter, time) is taken; readings of any age are accepted, as a late-data
+cut-off would silently drop valid ones.
+
+Each batch is written once with its verdicts, then scored, all under its batch
+id.  A restarted stream replays at most the unfinished batch, which overwrites
+its own output, so no post is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridloss.operators import ingest as ig
 from gridloss.operators import meters as mo
 from gridloss.sources.records import validate_records
 from gridloss.sources.tables import Tables
 from gridloss.streaming.common import (
-    read_batch, read_batches,
+    read_batch,
+    read_batches,
     run_available,
     source_path,
     table_stream,
@@ -32,47 +39,71 @@ OUTPUT_COLUMNS = [
     "post_id", "meter_id", "timestamp", "energy_consumed_kwh", "consumption_deviation",
     "deviation_percentage", "theft_probability", "theft_detected", "anomaly_detected", "model_used",
 ]
+_WEEK = 7 * 86_400 * 1_000_000
+_VERDICT = "post_id long, received_at timestamp, body string, refused string"
 
 
 def _paths(store: str) -> dict[str, str]:
-    return {k: os.path.join(store, k) for k in ("accepted", "rejects", "alerts", "checkpoint")}
-
-
-def process_batch(spark: SparkSession, root: str, store: str, posts: DataFrame, batch_id: int) -> None:
-    t = Tables(spark, root)
-    paths = _paths(store)
-    schema = _scored_schema(spark, root)
-    earlier = read_batches(spark, paths["accepted"], schema, batch_id)
-    stored = t.meter_readings.select(*ig.STORED_READING_COLUMNS).unionByName(
-        ig.as_stored_readings(earlier)
+    return {k: os.path.join(store, k) for k in ("screened", "accepted", "rejects", "alerts", "checkpoint")}
+
+
+def _first_of_each(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Refuse the posts of one meter and week whose time is taken, in the order they were received."""
+    rows = pd.concat(list(frames), ignore_index=True)
+    if key[0] is not None:
+        taken = np.array(state.get[0] if state.exists else [], np.int64)
+        taken = np.union1d(taken, rows.loc[rows["stored"], "time"])
+        rows = rows[~rows["stored"]].sort_values(["received_at", "post_id"])
+        again = rows["time"].isin(taken) | rows["time"].duplicated()
+        rows["refused"] = np.where(again, "duplicate", None)
+        state.update((np.union1d(taken, rows["time"]).astype(np.int64).tolist(),))
+    yield rows[["post_id", "received_at", "body", "refused"]]
+
+
+def screened(posts: DataFrame, stored: DataFrame, meters: DataFrame) -> DataFrame:
+    """Streamed posts with the reason they are ``refused`` for, NULL when accepted."""
+    known = meters.select("meter_id", F.lit(True).alias("known"))
+    checked = validate_records(posts, keep=("body",)).join(known, "meter_id", "left")
+    refused = F.coalesce("reject_reason", F.when(F.col("known").isNull(), "unknown_meter"))
+    time = F.unix_micros("timestamp")
+
+    def keyed(rows: DataFrame, stored: bool, refused: Column, *posted: Column) -> DataFrame:
+        # refused posts need no state; they are dealt over many groups
+        week = F.when(refused.isNull(), F.floor(time / _WEEK)).otherwise(F.pmod(posted[0], F.lit(256)))
+        meter = F.when(refused.isNull(), F.col("meter_id"))
+        return rows.select(meter.alias("meter"), week.alias("week"), F.coalesce(time, F.lit(0)).alias("time"),
+                           F.lit(stored).alias("stored"), refused.alias("refused"), *posted)
+
+    nothing = [F.lit(None).cast(t).alias(c) for c, t in (("post_id", "long"), ("received_at", "timestamp"), ("body", "string"))]
+    rows = keyed(checked, False, refused, *[F.col(c) for c in ("post_id", "received_at", "body")]).union(
+        keyed(stored, True, F.lit(None).cast("string"), *nothing)
+    )
+    return rows.groupBy("meter", "week").applyInPandasWithState(
+        _first_of_each, _VERDICT, "taken array<long>", "append", GroupStateTimeout.NoTimeout
     )
-    screened = ig.screen_posts(validate_records(posts), t.meters, stored).persist()
-    try:
-        accepted = ig.score_accepted(screened.where(F.col("reject_reason").isNull()))
-        write_batch(accepted, paths["accepted"], batch_id)
-        rejects = screened.where(F.col("reject_reason").isNotNull()).select("post_id", "reject_reason")
-        write_batch(rejects.join(posts.select("post_id", "body"), "post_id"), paths["rejects"], batch_id)
-        scored = read_batch(spark, paths["accepted"], schema, batch_id)
-        write_batch(mo.raise_meter_alerts(scored, t.meters), paths["alerts"], batch_id)
-    finally:
-        screened.unpersist()
 
 
-def _scored_schema(spark: SparkSession, root: str):
-    empty = spark.createDataFrame([], Tables(spark, root).reading_posts.schema)
-    return ig.score_accepted(
-        validate_records(empty).where(F.col("reject_reason").isNull())
-    ).schema
+def process_batch(spark: SparkSession, root: str, store: str, posts: DataFrame, batch_id: int) -> None:
+    """Store one batch of screened posts, then its scored readings, alerts and rejects."""
+    paths, meters = _paths(store), Tables(spark, root).meters
+    write_batch(posts, paths["screened"], batch_id)
+    posts = read_batch(spark, paths["screened"], posts.schema, batch_id)
+    accepted = ig.score_accepted(validate_records(posts.where("refused is null")))
+    write_batch(accepted, paths["accepted"], batch_id)
+    rejects = posts.where("refused is not null")
+    write_batch(rejects.select("post_id", F.col("refused").alias("reject_reason"), "body"), paths["rejects"], batch_id)
+    scored = read_batch(spark, paths["accepted"], accepted.schema, batch_id)
+    write_batch(mo.raise_meter_alerts(scored, meters), paths["alerts"], batch_id)
 
 
 def run(spark: SparkSession, root: str, store: str, posts_path: str | None = None,
         files_per_trigger: int = 1) -> None:
     """Process every post available now; call again later to continue."""
-    paths = _paths(store)
-    stream = table_stream(spark, posts_path or source_path(root, "reading_posts"), "reading_posts",
-                          files_per_trigger)
+    posts = table_stream(spark, posts_path or source_path(root, "reading_posts"), "reading_posts", files_per_trigger)
+    stored = table_stream(spark, source_path(root, "meter_readings"), "meter_readings", None)
     writer = (
-        stream.writeStream.option("checkpointLocation", paths["checkpoint"])
+        screened(posts, stored, Tables(spark, root).meters)
+        .writeStream.option("checkpointLocation", _paths(store)["checkpoint"])
         .foreachBatch(lambda df, bid: process_batch(spark, root, store, df, bid))
     )
     run_available(writer)
@@ -80,8 +111,8 @@ def run(spark: SparkSession, root: str, store: str, posts_path: str | None = Non
 
 def results(spark: SparkSession, root: str, store: str) -> DataFrame:
     """All readings accepted so far, in the detection output layout."""
-    paths = _paths(store)
-    return read_batches(spark, paths["accepted"], _scored_schema(spark, root)).select(*OUTPUT_COLUMNS)
+    schema = ig.score_accepted(validate_records(Tables(spark, root).reading_posts.limit(0))).schema
+    return read_batches(spark, _paths(store)["accepted"], schema).select(*OUTPUT_COLUMNS)
 
 
 def rejects(spark: SparkSession, store: str) -> DataFrame:

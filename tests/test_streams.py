@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridloss.plans import ingest, location, streams
 from gridloss.streaming import hotspots as hotspot_stream
 from gridloss.streaming import meter_detection
+from tests.oracle import assert_same, reference_sql
 
 
 def _split_into_files(spark, root, name, order, parts, dest):
@@ -44,7 +45,13 @@ def test_meter_stream_equals_batch_across_batches_and_restart(spark, sf01, workd
     meter_detection.run(spark, sf01, store, posts_path=os.path.join(staged, "*"))
     for i in range(2, 4):
         os.rename(os.path.join(posts, f"part{i}"), os.path.join(staged, f"part{i}"))
+    # later batches must not need what earlier ones wrote
+    away = os.path.join(workdir, "away")
+    os.rename(os.path.join(store, "accepted"), away)
     meter_detection.run(spark, sf01, store, posts_path=os.path.join(staged, "*"))
+    for batch in os.listdir(away):
+        if batch.startswith("batch_id="):
+            os.rename(os.path.join(away, batch), os.path.join(store, "accepted", batch))
     got = meter_detection.results(spark, sf01, store)
     want = ingest.detections(spark, sf01).select(*meter_detection.OUTPUT_COLUMNS)
     assert got.count() > 0
@@ -58,7 +65,12 @@ def test_hotspot_stream_equals_one_batch(spark, sf01, workdir):
     src = _split_into_files(spark, sf01, "incident_reports", ["reported_at", "report_id"], 3,
                             os.path.join(workdir, "reports_in"))
     store = os.path.join(workdir, "stream")
-    hotspot_stream.run(spark, sf01, store, reports_path=os.path.join(src, "*"))
+    live = os.path.join(workdir, "reports_live")
+    os.makedirs(live)
+    for i in range(3):  # every batch may read counters, but no earlier incidents
+        os.rename(os.path.join(src, f"part{i}"), os.path.join(live, f"part{i}"))
+        hotspot_stream.run(spark, sf01, store, reports_path=os.path.join(live, "*"))
+        os.rename(os.path.join(store, "incidents"), os.path.join(workdir, f"incidents{i}"))
     got = hotspot_stream.results(spark, sf01, store)
     want = location.update_hotspots(spark, sf01, store=os.path.join(workdir, "batch")).select(
         *hotspot_stream.OUTPUT_COLUMNS
@@ -71,6 +83,20 @@ def test_registered_stream_queries_run(spark, sf001, workdir):
     assert streams.stream_hotspots(spark, sf001, store=os.path.join(workdir, "b")).count() > 0
 
 
+def test_streamed_history_in_any_row_order(spark, sf01, workdir):
+    sql = reference_sql("streamed_loss_history")
+    assert assert_same(streams.streamed_loss_history(spark, sf01, os.path.join(workdir, "stored")), sql, sf01) > 0
+    # made up: rows that were stored at once for one hour, with different figures
+    rows = spark.read.parquet(os.path.join(sf01, "transformer_readings.parquet")).limit(3000)
+    ties = rows.union(rows.withColumns({"energy_supplied_kwh": F.col("energy_supplied_kwh") + 1, "loss_ratio": F.lit(0.5)}))
+    found = []
+    for name, order in (("up", F.col("energy_supplied_kwh")), ("down", F.desc("energy_supplied_kwh"))):
+        root = os.path.join(workdir, name)
+        ties.coalesce(1).sortWithinPartitions(order).write.parquet(os.path.join(root, "transformer_readings.parquet"))
+        found.append(streams.streamed_loss_history(spark, root, os.path.join(root, "store")))
+    assert found[0].count() == 6000 and _same(*found)
+
+
 def test_loss_stream_same_for_any_batching_and_restart(spark, sf01, workdir):
     from gridloss.plans.models import fit_loss_model
     from gridloss.streaming import loss_scoring
