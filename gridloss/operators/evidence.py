@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.functions import labels
@@ -55,6 +57,16 @@ def theft_episodes(scores: DataFrame, max_gap_hours: float = 1.0) -> DataFrame:
     )
 
 
+def _counted(found: DataFrame, keys: list[Column], counters: dict[str, str], **given: Column) -> DataFrame:
+    """Rows with all ``counters`` (name and type), those not given at zero, so that evidence of any kind adds up."""
+    values = [given.get(c, F.lit(0)).cast(kind).alias(c) for c, kind in counters.items()]
+    return found.select(*keys, *values)
+
+
+def _sums(parts: list[DataFrame], keys: list[str], counters: dict[str, str]) -> DataFrame:
+    return reduce(DataFrame.union, parts).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counters])
+
+
 def inspection_list(
     transformers: DataFrame,
     scores: DataFrame,
@@ -69,22 +81,52 @@ def inspection_list(
     All evidence is turned into rows of the same counters and summed in one
     aggregate per transformer, which each task begins on its own rows.
     """
-    counters = ["theft_hours", "lost_kwh", "anomalous_hours", "suspected_meters", "incident_count"]
-    one = F.lit(1).cast("long")
-
-    def rows(found: DataFrame, **given) -> DataFrame:
-        zero = {"lost_kwh": F.lit(0.0)}
-        return found.select("transformer_id", *[given.get(c, zero.get(c, F.lit(0).cast("long"))).alias(c) for c in counters])
-
+    counters = {
+        "theft_hours": "long", "lost_kwh": "double", "anomalous_hours": "long", "suspected_meters": "long", "incident_count": "long",
+    }
+    key, one = [F.col("transformer_id")], F.lit(1)
     suspected = meters.join(meter_scores.where(F.col("theft_score") > suspected_above).select("meter_id"), "meter_id")
-    evidence = (
-        rows(scores.where("theft_detected"), theft_hours=one, lost_kwh=F.col("loss_kwh"))
-        .union(rows(alerts.where("anomaly_type != 'normal'"), anomalous_hours=one))
-        .union(rows(suspected, suspected_meters=one))
-        .union(rows(incidents, incident_count=one))
-    )
-    sums = evidence.groupBy("transformer_id").agg(*[F.sum(c).alias(c) for c in counters])
+    evidence = [
+        _counted(scores.where("theft_detected"), key, counters, theft_hours=one, lost_kwh=F.col("loss_kwh")),
+        _counted(alerts.where("anomaly_type != 'normal'"), key, counters, anomalous_hours=one),
+        _counted(suspected, key, counters, suspected_meters=one),
+        _counted(incidents, key, counters, incident_count=one),
+    ]
     sites = transformers.select("transformer_id", labels.full_location().alias("full_location"), "latitude", "longitude")
-    listed = sites.join(sums, "transformer_id", "left").fillna(0, counters)
-    ranked = global_position(listed, [F.desc("lost_kwh"), F.asc("transformer_id")], "rank")
+    listed = sites.join(_sums(evidence, ["transformer_id"], counters), "transformer_id", "left").fillna(0, list(counters))
+    # stored first, as the sort reads its input twice
+    ranked = global_position(listed.checkpoint(), [F.desc("lost_kwh"), F.asc("transformer_id")], "rank")
     return ranked.select("rank", *sites.columns, *counters)
+
+
+def area_loss_trend(
+    transformers: DataFrame, scores: DataFrame, alerts: DataFrame, meter_alerts: DataFrame, incidents: DataFrame
+) -> DataFrame:
+    """Lost energy, alerts of every kind and incidents per day and district.
+
+    Evidence is summed by transformer and day first, so that little is left to look up districts for.
+    """
+    counters = {
+        "energy_supplied_kwh": "double", "lost_kwh": "double", "theft_hours": "long", "anomalous_hours": "long",
+        "meter_alerts": "long", "incident_count": "long",
+    }
+    one = F.lit(1)
+
+    def key(time: str) -> list[Column]:
+        return [F.col("transformer_id"), F.to_date(time).alias("day")]
+
+    evidence = [
+        _counted(
+            scores, key("timestamp"), counters,
+            energy_supplied_kwh=F.col("energy_supplied_kwh"), lost_kwh=F.col("loss_kwh"), theft_hours=F.col("theft_detected"),
+        ),
+        _counted(alerts, key("timestamp"), counters, anomalous_hours=F.col("anomaly_type") != "normal"),
+        _counted(meter_alerts, key("timestamp"), counters, meter_alerts=one),
+        _counted(incidents, key("incident_date"), counters, incident_count=one),
+    ]
+    places = transformers.select("transformer_id", "province", "district")
+    daily = _sums(evidence, ["transformer_id", "day"], counters).join(places, "transformer_id", "left")
+    area = _sums([daily], ["day", "province", "district"], counters)
+    ratio = F.when(F.col("energy_supplied_kwh") > 0, F.col("lost_kwh") / F.col("energy_supplied_kwh")).otherwise(0.0)
+    columns = ["energy_supplied_kwh", "lost_kwh", "loss_ratio", "theft_hours", "anomalous_hours", "meter_alerts", "incident_count"]
+    return area.withColumn("loss_ratio", ratio).select("day", "province", "district", *columns)

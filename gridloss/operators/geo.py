@@ -240,6 +240,22 @@ def map_feed(incident_points: DataFrame, alert_points: DataFrame) -> DataFrame:
     return ranked.select("position", *shared, "incident_count", "alert_count")
 
 
+def search_map_points(
+    incident_points: DataFrame, alert_points: DataFrame, severity: str | None = None, theft_type: str | None = None
+) -> DataFrame:
+    """Map points of one severity or theft type, newest first; alerts have no theft type."""
+    shared = ["type", "report_id", "transformer_id", "latitude", "longitude", "date", "title", "description", "severity"]
+    no_report, no_type = F.lit(None).cast("long").alias("report_id"), F.lit(None).cast("string").alias("theft_type")
+    alerts = alert_points.select(*[no_report if c == "report_id" else c for c in shared], no_type)
+    points = incident_points.select(*shared, "popup.theft_type").union(alerts)
+    if severity is not None:
+        points = points.where(F.col("severity") == severity)
+    if theft_type is not None:
+        points = points.where(F.col("theft_type") == theft_type)
+    order = [F.desc("date"), F.desc("type"), F.asc("report_id"), F.asc("transformer_id")]  # incidents before alerts
+    return global_position(points.checkpoint(), order, "position").select("position", *shared, "theft_type")
+
+
 def incidents_since(incidents: DataFrame, days: int | None, as_of: datetime) -> DataFrame:
     """Incidents dated at or after ``as_of - days``; ``days=None`` means already filtered."""
     if days is None:
@@ -296,6 +312,24 @@ def detection_method_stats(
     )
 
 
+def district_patterns(incidents: DataFrame, days: int | None = 90, as_of: datetime = AS_OF) -> DataFrame:
+    """Each district's incidents by month, by theft type and by detection method.
+
+    One aggregate over three grouping sets.  In a breakdown the other two columns are
+    NULL because they are absent, which ``breakdown`` tells from a NULL that was reported.
+    """
+    place, parts = ["district", "province"], ["month", "theft_type", "detection_method"]
+    rows = incidents_since(incidents, days, as_of).withColumn("month", F.date_trunc("month", "incident_date"))
+    grouped = rows.groupingSets([[*place, part] for part in parts], *place, *parts)
+    present = F.coalesce(*[F.when(F.grouping(part) == 0, part) for part in parts])
+    return grouped.agg(
+        present.alias("breakdown"),
+        F.count(F.lit(1)).alias("incident_count"),
+        F.sum("estimated_loss_usd").alias("total_loss"),
+        F.avg("confidence_score").alias("avg_confidence"),
+    ).select("breakdown", *place, *parts, "incident_count", "total_loss", "avg_confidence")
+
+
 def report_sections(sections: dict[str, DataFrame]) -> DataFrame:
     """Several report parts as one long table: section and a JSON row."""
     parts = []

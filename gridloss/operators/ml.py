@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloss.operators.ranking import global_position
+
 log = logging.getLogger(__name__)
 
 # Named feature sets, in the order each model expects them.
@@ -215,6 +217,16 @@ def stratified_split(
     )
 
 
+def balanced_folds(items: DataFrame, label: str, key: str, k: int) -> DataFrame:
+    """Deal items into folds 1 to ``k`` so that each label's items differ by at most one between folds.
+
+    Items are numbered by label and then by a hash of their key, and take turns.
+    """
+    order = [F.col(label), F.xxhash64(F.lit("fold"), key), F.col(key)]
+    numbered = global_position(items, order, "_n")
+    return numbered.withColumn("fold", (F.pmod("_n", F.lit(k)) + 1).cast("int")).drop("_n")
+
+
 def class_weights(df: DataFrame, label: str) -> DataFrame:
     """Per label: row_count and weight = rows / (labels present * row_count)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("row_count"))
@@ -280,8 +292,9 @@ def fit_forest(
 def fit_logistic(train: DataFrame, features: list[str], label: str, max_iter: int = 1000) -> PipelineModel:
     """Balanced L2 logistic regression on standardised features.
 
-    An L2 strength of 1 on the row-averaged loss is ``regParam = 1 / rows``
-    in MLlib, whose loss is averaged over the (here balanced) row weights.
+    Minimises the weighted sum of the rows' losses plus half the sum of squared
+    coefficients.  MLlib averages the loss over the weights, which add up to the
+    number of rows, so its ``regParam`` is one part in that number.
     """
     n = train.count()
     if n == 0:
@@ -388,6 +401,33 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     return rows.unionByName(summary)
 
 
+def fold_report(scored: DataFrame, items: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per fold: items by label, outcomes of its rows (``label``, ``detected``) and the scores that follow; 0 where undefined."""
+    actual, detected = F.col("label") == 1, F.col("detected") == 1
+    counts = ["positive_meters", "negative_meters", "true_positives", "false_positives", "false_negatives", "true_negatives"]
+    outcomes = scored.groupBy("fold").agg(
+        F.count_if(actual & detected).alias(counts[2]),
+        F.count_if(~actual & detected).alias(counts[3]),
+        F.count_if(actual & ~detected).alias(counts[4]),
+        F.count_if(~actual & ~detected).alias(counts[5]),
+    )
+    sizes = items.groupBy("fold").agg(F.count_if(actual).alias(counts[0]), F.count_if(~actual).alias(counts[1]))
+    all_counts = folds.join(sizes, "fold", "left").join(outcomes, "fold", "left").fillna(0, counts)
+    tp, fp, fn, tn = (F.col(c) for c in counts[2:])
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(0.0)
+
+    return all_counts.select(
+        "fold",
+        *counts,
+        share(tp, tp + fp).alias("precision"),
+        share(tp, tp + fn).alias("recall"),
+        share(2 * tp, 2 * tp + fp + fn).alias("f1_score"),
+        share(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+    )
+
+
 def feature_importance(model: PipelineModel, spark, top: int = 10) -> DataFrame:
     """The ``top`` most important features of a fitted forest, ties by name."""
     names = model_features(model)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.config import AS_OF
@@ -131,6 +131,28 @@ def meter_history(
     )
 
 
+def newest_readings(
+    readings: DataFrame,
+    start_date: datetime | None = None,
+    end_date: datetime | None = None,
+    limit: int = 100,
+) -> DataFrame:
+    """The newest ``limit`` stored readings of every meter in an inclusive range, newest first.
+
+    Each task drops what can't be among a meter's newest before anything is
+    shuffled, so a meter with very many readings sends few.
+    """
+    if start_date is not None:
+        readings = readings.where(F.col("timestamp") >= F.lit(start_date))
+    if end_date is not None:
+        readings = readings.where(F.col("timestamp") <= F.lit(end_date))
+    newest = Window.partitionBy("meter_id").orderBy(F.desc("timestamp"))
+    return readings.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= limit).select(
+        "rank", "meter_id", "timestamp", "energy_consumed_kwh", "expected_consumption_kwh",
+        "voltage_v", "current_a", "power_factor", "reading_source",
+    )
+
+
 def search_meter_alerts(
     alerts: DataFrame,
     meters: DataFrame,

@@ -5,7 +5,6 @@ and purge assets."""
 from __future__ import annotations
 
 import os
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +37,7 @@ def detections(spark: SparkSession, root: str) -> DataFrame:
 def stored_readings(spark: SparkSession, root: str, store: str) -> DataFrame:
     """The stored readings and those that earlier detection runs added under ``store``."""
     stored = Tables(spark, root).meter_readings.select(*ig.STORED_READING_COLUMNS)
-    path = os.path.join(store, "accepted_readings")
-    if not sinks.exists(spark, path):
-        return stored
-    return stored.unionByName(sinks.read_appended(spark, path, schema=stored.schema))
+    return stored.unionByName(sinks.finished_rows(spark, store, "accepted_readings", stored.schema))
 
 
 def detect_meter_readings(
@@ -53,24 +49,20 @@ def detect_meter_readings(
     The screened posts are written once (partitioned by outcome) and every
     output is derived from that table.  Stored readings are only looked up,
     never copied, so a run costs what its posts do.  A later run into the same
-    ``store`` knows what this one accepted and refuses it as repeated.
+    ``store`` knows what this one accepted and refuses it as repeated.  If a run
+    stops halfway, nothing it wrote counts, and the next one does its work.
     """
     store = store or run_dir(spark, "meter-detection")
     t = Tables(spark, root)
-    run = os.path.join(store, f"run-{uuid.uuid4().hex}")
-    screened = ig.screen_posts(validate(t.reading_posts), t.meters, stored_readings(spark, root, store))
-    screened = screened.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected"))
-    path = os.path.join(run, "screened_posts")
-    screened.write.partitionBy("outcome").parquet(path)
-    screened = spark.read.schema(screened.schema).parquet(path)
-    path = os.path.join(run, "detections")
-    sinks.write_snapshot(ig.score_accepted(screened.where(F.col("outcome") == "accepted")), path)
-    scored = spark.read.parquet(path)
-    rejects = screened.where(F.col("outcome") == "rejected").select("post_id", "reject_reason")
-    bodies = t.reading_posts.select("post_id", "body")
-    rejects.join(bodies, "post_id").write.mode("append").parquet(os.path.join(store, "post_rejects"))
-    sinks.append_by_date(mo.raise_meter_alerts(scored, t.meters), os.path.join(store, "meter_alerts"))
-    sinks.append_by_date(ig.as_stored_readings(scored), os.path.join(store, "accepted_readings"))
+    run = sinks.new_run()
+    screened = ig.screen_posts(validate(t.reading_posts, ("body",)), t.meters, stored_readings(spark, root, store))
+    screened = sinks.add_rows(screened, store, "screened_posts", run)
+    scored = sinks.add_rows(ig.score_accepted(screened.where("reject_reason is null")), store, "detections", run)
+    rejects = screened.where("reject_reason is not null").select("post_id", "reject_reason", "body")
+    sinks.add_rows(rejects, store, "post_rejects", run)
+    sinks.append_by_date(mo.raise_meter_alerts(scored, t.meters), os.path.join(store, "meter_alerts"), run=run)
+    sinks.append_by_date(ig.as_stored_readings(scored), os.path.join(store, "accepted_readings"), run=run)
+    sinks.finish_run(spark, store, run)
     return scored.select(*ig.DETECTION_COLUMNS)
 
 

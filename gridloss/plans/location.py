@@ -31,31 +31,27 @@ def incidents(spark: SparkSession, root: str) -> DataFrame:
 def report_incidents(
     spark: SparkSession, root: str, store: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Triage the reports once, then write the accepted incidents, the
-    quarantined rejects and the updated hotspot snapshot.
+    """Triage the reports once, then add the accepted incidents and the
+    quarantined rejects to the tables under ``store``, with updated hotspots.
 
-    The triage result is written first as one table partitioned by outcome,
-    so the three outputs never recompute it.
+    A report accepted by an earlier run into the same ``store`` is passed over, so the
+    same reports can come again.  Hotspots continue from the last run's.  If a run
+    stops halfway, nothing it wrote counts, and the next one does its work.
+    Returns the incidents this run accepted.
     """
     store = store or run_dir(spark, "incidents")
-    triage_path = os.path.join(store, "incident_triage")
-    (
-        triaged_reports(spark, root)
-        .withColumn("outcome", F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected"))
-        .write.partitionBy("outcome")
-        .parquet(triage_path)
-    )
-    triaged = spark.read.parquet(triage_path)
-    accepted = inc.accepted_incidents(triaged.where(F.col("outcome") == "accepted"))
-    rejected = inc.rejected_reports(triaged.where(F.col("outcome") == "rejected"))
-    sinks.write_snapshot(accepted, os.path.join(store, "incidents"))
-    sinks.write_snapshot(rejected, os.path.join(store, "incident_rejects"))
-    new_incidents = spark.read.parquet(os.path.join(store, "incidents"))
-    sinks.write_snapshot(
-        inc.update_hotspots(Tables(spark, root).hotspots, new_incidents, as_of),
-        os.path.join(store, "hotspots"),
-    )
-    return new_incidents
+    run, t = sinks.new_run(), Tables(spark, root)
+    triaged = triaged_reports(spark, root)
+    known = sinks.finished_rows(spark, store, "incidents", inc.accepted_incidents(triaged).schema)
+    triaged = sinks.add_rows(triaged.join(known, "report_id", "left_anti"), store, "incident_triage", run)
+    accepted = sinks.add_rows(inc.accepted_incidents(triaged), store, "incidents", run)
+    sinks.add_rows(inc.rejected_reports(triaged), store, "incident_rejects", run)
+    hotspots = t.hotspots.select(*inc.HOTSPOT_COLUMNS)
+    if sinks.exists(spark, os.path.join(store, "finished_runs")):
+        hotspots = sinks.finished_rows(spark, store, "hotspots", hotspots.schema, latest=True)
+    sinks.add_rows(inc.update_hotspots(hotspots, accepted, as_of).select(*inc.HOTSPOT_COLUMNS), store, "hotspots", run)
+    sinks.finish_run(spark, store, run)
+    return accepted
 
 
 def update_hotspots(
@@ -149,6 +145,19 @@ def map_feed(
     return geo.map_feed(points, alerts)
 
 
+def search_map_points(
+    spark: SparkSession, root: str, days: int = 30, as_of: datetime = AS_OF,
+    severity: str | None = None, theft_type: str | None = None,
+) -> DataFrame:
+    checkpoint_dir(spark)
+    points = geo.incident_map_points(incidents(spark, root), days, as_of)
+    return geo.search_map_points(points, alert_map_points(spark, root, days, as_of), severity, theft_type)
+
+
+def district_patterns(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
+    return geo.district_patterns(incidents(spark, root), days, as_of)
+
+
 def district_stats(spark: SparkSession, root: str, days: int = 90, as_of: datetime = AS_OF) -> DataFrame:
     return geo.district_stats(incidents(spark, root), days, as_of)
 

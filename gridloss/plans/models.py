@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloss.config import FINDING_WEIGHTS
 from gridloss.functions import rules
 from gridloss.operators import balance as bal
 from gridloss.operators import behavior as bo
@@ -114,6 +116,35 @@ def train_meter_model(spark: SparkSession, root: str, store: str | None = None)
     return scored
 
 
+def cross_validate_meter_model(spark: SparkSession, root: str, k: int = 5, store: str | None = None) -> DataFrame:
+    """Test the meter forest on meters it has not seen: one row of counts and scores per fold.
+
+    All rows of a meter lie in one fold, as they share a label and a history.  Each fold
+    is scored by a forest fitted on the others alone; where those hold one label only, that
+    label is the answer, and without any other rows it is 0.
+    """
+    store = store or run_dir(spark, "meter-folds")
+    features = materialize(spark, meter_plans.meter_features(spark, root), store, "meter_features")
+    scores = materialize(spark, mo.score_meter_theft(features), store, "meter_scores")
+    label = (F.col("theft_score") > FINDING_WEIGHTS.label_above).cast("int").alias("label")
+    meters = materialize(spark, ml.balanced_folds(scores.select("meter_id", label), "label", "meter_id", k), store, "folds")
+    rows = materialize(spark, features.join(meters, "meter_id"), store, "fold_rows")
+    labels = {(r.fold, r.label) for r in meters.select("fold", "label").distinct().collect()}  # at most 2 k pairs
+    scored = []
+    for fold in range(1, k + 1):
+        known = sorted({label for f, label in labels if f != fold})
+        tested = rows.where(F.col("fold") == fold)
+        if len(known) == 2:
+            train = rows.where(F.col("fold") != fold)
+            model = ml.fit_forest(train, ml.METER_ADVANCED, "label", num_trees=100, max_depth=10, min_instances=2)
+            detected = (ml.prob_of() > 0.5).cast("int")
+            tested = model.transform(tested)
+        else:
+            detected = F.lit(known[0] if known else 0)
+        scored.append(tested.select("fold", "label", detected.alias("detected")))
+    return ml.fold_report(reduce(DataFrame.union, scored), meters, spark.range(1, k + 1).select(F.col("id").cast("int").alias("fold")))
+
+
 def train_meter_logistic(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or run_dir(spark, "meter-logistic")
     rows = meter_training_rows(spark, root, store)

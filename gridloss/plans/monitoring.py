@@ -38,6 +38,10 @@ def meter_history(spark: SparkSession, root: str, meter_id: str | None = None, *
     return ro.meter_history(Tables(spark, root).meter_readings, meter_id, **filters)
 
 
+def newest_readings(spark: SparkSession, root: str, **filters) -> DataFrame:
+    return ro.newest_readings(Tables(spark, root).meter_readings, **filters)
+
+
 def search_meter_alerts(spark: SparkSession, root: str, **filters) -> DataFrame:
     t = Tables(spark, root)
     alerts = resolved_alerts(spark, root, carry=["created_at", "energy_consumed_kwh"])

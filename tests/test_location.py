@@ -27,7 +27,7 @@ def test_report_incidents_writes_incidents_rejects_and_hotspots(spark, sf01, wor
     reasons = {r[0] for r in rejects.select("reject_reason").distinct().collect()}
     assert "unknown_transformer" in reasons
     assert all(r == "unknown_transformer" or r.startswith("missing_field:") for r in reasons)
-    hot = spark.read.parquet(os.path.join(workdir, "hotspots"))
+    hot = spark.read.parquet(os.path.join(workdir, "hotspots")).drop("run_id")
     assert_same(hot, reference_sql("update_hotspots"), sf01)
 
 

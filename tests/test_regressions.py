@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gridloss.operators.incidents import judged_reports
 from gridloss.operators.ranking import global_position
 from gridloss.plans import behavior, ingest, loss
 from gridloss.sources.records import validate_records
@@ -51,9 +52,13 @@ def test_bodies_that_are_no_single_json_object(spark):
     assert reasons == [None, None] + ["invalid_json"] * 8
 
 
-@pytest.mark.parametrize("stream, table", [(meter_detection, "reading_posts"), (hotspots, "incident_reports")])
-def test_batches_that_accept_nothing(spark, sf001, workdir, stream, table):
-    rows = getattr(Tables(spark, sf001), table)
-    for batch, part in enumerate([rows.limit(0), rows, rows.limit(0)]):
-        stream.process_batch(spark, sf001, workdir, part, batch)
-    assert stream.results(spark, sf001, workdir) is not None
+def test_batches_that_accept_nothing(spark, sf001, workdir):
+    t = Tables(spark, sf001)
+    posts = t.reading_posts.withColumn("refused", F.lit("duplicate"))
+    reports = judged_reports(t.incident_reports.dropDuplicates(["report_id"]), t.transformers)
+    for stream, rows in ((meter_detection, posts), (hotspots, reports)):
+        store = os.path.join(workdir, stream.__name__)
+        for batch, part in enumerate([rows.limit(0), rows, rows.limit(0)]):
+            stream.process_batch(spark, sf001, store, part, batch)
+        found = stream.results(spark, sf001, store)
+        assert (found.count() > 0) == (stream is hotspots)
