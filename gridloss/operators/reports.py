@@ -91,8 +91,10 @@ def high_risk_alerts(predictions: DataFrame, as_of: datetime = AS_OF) -> DataFra
 
 def meter_status(meters: DataFrame, readings: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every meter with its latest reading and count of unresolved alerts."""
+    # plain numbers can be updated in a hash table, a struct would have all readings sorted
     latest = readings.groupBy("meter_id").agg(
-        F.max(F.struct("timestamp", "energy_consumed_kwh", "voltage_v")).alias("_r")
+        F.max("timestamp").alias("latest_timestamp"),
+        *[F.max_by(c, "timestamp").alias(c) for c in ("energy_consumed_kwh", "voltage_v")],
     )
     open_alerts = alerts.groupBy("meter_id").agg(F.count_if(~F.col("is_resolved")).alias("_n"))
     return (
@@ -101,9 +103,9 @@ def meter_status(meters: DataFrame, readings: DataFrame, alerts: DataFrame) -> D
         .join(open_alerts, "meter_id", "left")
         .select(
             "meter_id", "transformer_id", "is_active",
-            F.col("_r.timestamp").alias("latest_timestamp"),
-            F.col("_r.energy_consumed_kwh").alias("latest_consumption_kwh"),
-            F.col("_r.voltage_v").alias("latest_voltage_v"),
+            "latest_timestamp",
+            F.col("energy_consumed_kwh").alias("latest_consumption_kwh"),
+            F.col("voltage_v").alias("latest_voltage_v"),
             F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("unresolved_alerts"),
         )
     )

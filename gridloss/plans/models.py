@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.config import FINDING_WEIGHTS
@@ -87,11 +87,15 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
 # ---- meter model ----------------------------------------------------------------------
 
 
+def _weak_label() -> Column:
+    """A meter's label, which all its rows share, from its findings."""
+    return (F.col("theft_score") > FINDING_WEIGHTS.label_above).cast("int").alias("label")
+
+
 def meter_training_rows(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Feature rows with their weak label and split, written once."""
     features = materialize(spark, meter_plans.meter_features(spark, root), store, "meter_features")
-    labels = mo.meter_weak_labels(features, mo.score_meter_theft(features))
-    rows = features.join(labels.select(*METER_KEY, "label"), METER_KEY)
+    rows = features.join(mo.score_meter_theft(features).select("meter_id", _weak_label()), "meter_id")
     rows = materialize(spark, rows, store, "labelled_meter_rows")
     rows = ml.stratified_split(rows, "label", METER_KEY)
     out = materialize(spark, rows, store, "meter_training_rows")
@@ -126,8 +130,7 @@ def cross_validate_meter_model(spark: SparkSession, root: str, k: int = 5, store
     store = store or run_dir(spark, "meter-folds")
     features = materialize(spark, meter_plans.meter_features(spark, root), store, "meter_features")
     scores = materialize(spark, mo.score_meter_theft(features), store, "meter_scores")
-    label = (F.col("theft_score") > FINDING_WEIGHTS.label_above).cast("int").alias("label")
-    meters = materialize(spark, ml.balanced_folds(scores.select("meter_id", label), "label", "meter_id", k), store, "folds")
+    meters = materialize(spark, ml.balanced_folds(scores.select("meter_id", _weak_label()), "label", "meter_id", k), store, "folds")
     rows = materialize(spark, features.join(meters, "meter_id"), store, "fold_rows")
     labels = {(r.fold, r.label) for r in meters.select("fold", "label").distinct().collect()}  # at most 2 k pairs
     scored = []

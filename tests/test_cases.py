@@ -14,6 +14,7 @@ from tests.oracle import assert_same, reference_sql
 
 QUERIES = [
     location.district_patterns, location.search_map_points, monitoring.newest_readings, cases.inspection_list, cases.area_loss_trend,
+    cases.evaluate_detectors, cases.incident_outcomes,
 ]
 
 
