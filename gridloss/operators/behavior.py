@@ -9,8 +9,9 @@ so they never depend on how the series was split.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloss.config import DAY_ROWS, WEEK_ROWS
@@ -139,12 +140,31 @@ def off_peak_ratio_column(mean: str = "_off_peak_mean") -> Column:
     return F.when(m != 0, F.col(I) / m)
 
 
+def recent_telemetry(telemetry: DataFrame, since: datetime) -> DataFrame:
+    """Rows from ``since`` on, and as many before them as their windows reach back to.
+
+    Each task drops older rows before anything is shuffled.
+    """
+    newest = Window.partitionBy("transformer_id").orderBy(F.desc("timestamp"))
+    before = telemetry.where(F.col("timestamp") < F.lit(since)).withColumn("_n", F.row_number().over(newest))
+    lead = before.where(F.col("_n") < WEEK_ROWS + STABILITY_REACH).drop("_n")
+    return telemetry.where(F.col("timestamp") >= F.lit(since)).union(lead)
+
+
 def behavior_features(
-    telemetry: DataFrame, transformers: DataFrame, sizes: DataFrame | None = None
+    telemetry: DataFrame, transformers: DataFrame, sizes: DataFrame | None = None, since: datetime | None = None
 ) -> DataFrame:
-    """The full behaviour feature table; rows without both 24-row means are dropped last."""
+    """The full behaviour feature table; rows without both 24-row means are dropped last.
+
+    With ``since``, only rows from then on: windows are computed for them alone, and
+    of the earlier history only the mean current outside off-peak hours.
+    """
     cal = calendar_columns("timestamp")
-    series = electrical_series(telemetry, with_off_peak_mean=True, sizes=sizes)
+    if since is None:
+        series = electrical_series(telemetry, with_off_peak_mean=True, sizes=sizes)
+    else:
+        series = electrical_series(recent_telemetry(telemetry.select(*KEY, I, V), since), sizes=sizes)
+        series = series.where(F.col("timestamp") >= F.lit(since)).join(off_peak_mean(telemetry), "transformer_id")
     capacity = transformers.select("transformer_id", "capacity_kva")
     df = (
         series.join(capacity, "transformer_id", "left")

@@ -4,6 +4,7 @@ rating, and the rule verdicts stored as behaviour alerts."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +77,9 @@ def off_peak_ratio(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def behavior_features(spark: SparkSession, root: str) -> DataFrame:
+def behavior_features(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
     return bo.behavior_features(
-        telemetry(spark, root), Tables(spark, root).transformers, sizes=raw_sizes(spark, root)
+        telemetry(spark, root), Tables(spark, root).transformers, sizes=raw_sizes(spark, root), since=since
     )
 
 
@@ -96,9 +97,9 @@ def behavior_confidence(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def behavior_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Scored behaviour rows, without writing them anywhere."""
-    return bo.detect_behavior_anomalies(behavior_features(spark, root))
+def behavior_alerts(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
+    """Scored behaviour rows (those from ``since`` on), without writing them anywhere."""
+    return bo.detect_behavior_anomalies(behavior_features(spark, root, since))
 
 
 def detect_behavior_anomalies(

@@ -4,7 +4,7 @@ and build the location dashboard, map feed and incident analytics."""
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +100,8 @@ def recent_incidents(spark: SparkSession, root: str, as_of: datetime = AS_OF) ->
 
 
 def recent_behavior_alerts(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> DataFrame:
-    return geo.recent_behavior_alerts(
-        behavior_alerts(spark, root), Tables(spark, root).transformers, as_of
-    )
+    recent = behavior_alerts(spark, root, as_of - timedelta(days=geo.RECENT_DAYS))
+    return geo.recent_behavior_alerts(recent, Tables(spark, root).transformers, as_of)
 
 
 def search_transformers(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -123,9 +122,8 @@ def incident_map_points(
 def alert_map_points(
     spark: SparkSession, root: str, days: int = 30, as_of: datetime = AS_OF
 ) -> DataFrame:
-    return geo.alert_map_points(
-        behavior_alerts(spark, root), Tables(spark, root).transformers, days, as_of
-    )
+    recent = behavior_alerts(spark, root, as_of - timedelta(days=days))
+    return geo.alert_map_points(recent, Tables(spark, root).transformers, days, as_of)
 
 
 def map_feed(
@@ -192,9 +190,7 @@ def location_dashboard(spark: SparkSession, root: str, as_of: datetime = AS_OF)
             "incidents_by_district": geo.incidents_by_district(accepted),
             "hotspots": geo.hotspot_ranking(t.hotspots),
             "recent_incidents": geo.recent_incidents(accepted, as_of),
-            "recent_alerts": geo.recent_behavior_alerts(
-                behavior_alerts(spark, root), t.transformers, as_of
-            ),
+            "recent_alerts": recent_behavior_alerts(spark, root, as_of),
         }
     )
 
