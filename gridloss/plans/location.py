@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloss.config import AS_OF
-from gridloss.operators import geo
+from gridloss.operators import geo, spatial
 from gridloss.operators import incidents as inc
 from gridloss.plans.behavior import behavior_alerts
 from gridloss.session import checkpoint_dir, run_dir
@@ -70,6 +70,11 @@ def build_hotspots(spark: SparkSession, root: str, as_of: datetime = AS_OF) -> D
     return inc.build_hotspots(incidents(spark, root), Tables(spark, root).transformers, as_of)
 
 
+def spatial_hotspots(spark: SparkSession, root: str, **options) -> DataFrame:
+    checkpoint_dir(spark)
+    return spatial.spatial_hotspots(incidents(spark, root), **options)
+
+
 def hotspot_risk(spark: SparkSession, root: str) -> DataFrame:
     return inc.hotspot_risk(Tables(spark, root).hotspots)
 
