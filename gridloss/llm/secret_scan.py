@@ -6,6 +6,7 @@ ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,20 +42,46 @@ ALLOWED_WORDS = ["abcdefghijk", "0123456789", "example"]
 _FOUND = "array<struct<start:int,match:string>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however many elements a lambda in it looks at."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of 0 and all earlier elements, for each element of an array of numbers.
+
+    The array is cut into as many blocks as each has elements, and every block is run
+    through by itself, so no long array is built anew for each element.
+    """
+
+    def through(part: Column) -> Column:
+        return F.aggregate(part, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(join(F.element_at(done, -1), x))))
+
+    def blocks(every: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(every))), F.lit(1)).cast("int")
+        cut = lambda n: F.transform(F.sequence(F.lit(0), F.size(every), n), lambda at: through(F.slice(every, at + 1, n)))
+        return _let(size, cut)
+
+    def joined(parts: Column) -> Column:
+        before = through(F.transform(parts, lambda p: F.element_at(p, -1)))
+        own = lambda p, start: F.transform(F.slice(p, F.lit(1), F.size(p) - 1), lambda x: join(start, x))
+        return F.flatten(F.zip_with(parts, F.slice(before, F.lit(1), F.size(parts)), own))
+
+    return _let(_let(values, blocks), joined)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Start and text of every match, leftmost first.  The lengths of what lies between give the places."""
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     pairs = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        here = F.struct(start.alias("start"), pair["match"].alias("match"))
-        found = F.when(pair["match"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(here)))
-        return F.struct((start + F.coalesce(F.char_length(pair["match"]), F.lit(0))).alias("at"), found.alias("found"))
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: p["gap"] + F.coalesce(F.char_length(p["match"]), F.lit(0)))
+        start = lambda p, before: F.struct((before + p["gap"]).alias("start"), p["match"].alias("match"))
+        return F.zip_with(pairs, _running(lengths, lambda a, b: a + b), start)
 
-    none = F.array().cast(_FOUND)
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    found = F.filter(_let(pairs, placed), lambda x: x["match"].isNotNull())  # nothing follows the last gap
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_FOUND))
 
 
 def high_entropy(candidate: Column, least: Column) -> Column:
@@ -66,7 +93,10 @@ def high_entropy(candidate: Column, least: Column) -> Column:
     """
     terms = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(WINDOW + 2)])
     codes = F.transform(F.split(candidate, ""), F.ascii)
-    moves = F.transform(codes, lambda new, i: F.struct(i.alias("i"), new.alias("new"), F.get(codes, i - WINDOW).alias("old")))
+    left = F.concat(F.array_repeat(F.lit(None).cast("int"), WINDOW), F.slice(codes, F.lit(1), F.size(codes) - WINDOW))
+    moves = F.transform(
+        F.arrays_zip(codes.alias("new"), left.alias("old")), lambda x, i: F.struct(i.alias("i"), x["new"].alias("new"), x["old"].alias("old"))
+    )
     start = F.struct(
         F.array_repeat(F.lit(0), 128).alias("counts"),
         F.lit(0.0).alias("sum"),
@@ -139,33 +169,45 @@ def scan(docs: DataFrame) -> DataFrame:
     long_enough = lambda x: F.char_length(F.regexp_extract(x["match"], FORMS["assign"], 2)) >= LEAST_VALUE
     found["assign"] = F.filter(found["assign"], long_enough)
     spans = [_spans(kind, v) for kind, v in found.items()]
-    rows = rows.select("doc", F.array_sort(F.concat(*spans)).alias("known"), _entropy_spans(text).alias("random"))
+    random = F.transform(
+        _entropy_spans(text), lambda x: _span("entropy", x["start"] + x["part"]["first"], x["start"] + x["part"]["last"])
+    )
 
-    def new(x: Column) -> Column:
-        start, end = x["start"] + x["part"]["first"], x["start"] + x["part"]["last"]
-        return ~F.exists("known", lambda k: (k["start"] <= start) & (k["end"] >= end))
+    def new(every: Column) -> Column:
+        """Leaves out what lies within a secret of known form: one that starts no later and ends no earlier."""
+        ends = F.transform(every, lambda s: F.when(s["kind"] == "entropy", 0).otherwise(s["end"]))
+        keep = lambda s, reach: F.when((s["kind"] != "entropy") | (s["end"] > reach), s)
+        return F.filter(F.zip_with(every, _running(ends, F.greatest), keep), lambda s: s.isNotNull())
 
-    more = F.transform(
-        F.filter("random", new), lambda x: _span("entropy", x["start"] + x["part"]["first"], x["start"] + x["part"]["last"])
-    )
-    return rows.select("doc", F.array_sort(F.concat("known", more)).alias("spans"))
+    return rows.select("doc", _let(F.array_sort(F.concat(*spans, random)), new).alias("spans"))
 
 
 def masked(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; overlapping ones get one mark.  All rows stay."""
     text = F.col("doc.text")
+    piece = lambda whole, begin, start, end: F.substring(whole, start - begin + 1, end - start)
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["text"], between, F.lit(mark))).otherwise(done["text"]).alias("text"),
-        )
+    def kept(spans: Column) -> Column:
+        """(start, end) of what lies before, between and after the secrets."""
+        ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        gaps = F.zip_with(spans, ends, lambda s, reach: F.struct(reach.alias("start"), s["start"].alias("end")))
+        return F.filter(gaps, lambda g: g["start"] <= g["end"])
+
+    def cut(gaps: Column) -> Column:
+        """Finding a place means counting characters from the left, so each block of pieces is cut out first."""
+        size = F.ceil(F.sqrt(F.size(gaps))).cast("int")
+
+        def block(some: Column) -> Column:
+            begin, end = F.get(some, F.lit(0))["start"], F.element_at(some, -1)["end"]
+            part = piece(text, F.lit(0), begin, end)
+            return _let(part, lambda p: F.array_join(F.transform(some, lambda g: piece(p, begin, g["start"], g["end"])), mark))
+
+        blocks = lambda n: F.transform(F.sequence(F.lit(0), F.size(gaps) - 1, n), lambda at: _let(F.slice(gaps, at + 1, n), block))
+        return F.array_join(_let(size, blocks), mark)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    whole = F.aggregate("spans", begin, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.lit((1 << 31) - 1))))
-    clean = F.when(F.size("spans") > 0, whole).otherwise(text)
+    last = F.char_length(text)
+    after = F.struct(last.alias("start"), F.lit(0).alias("place"), last.alias("end"), F.lit("end").alias("kind"))
+    clean = F.when(F.size("spans") > 0, _let(_let(F.concat("spans", F.array(after)), kept), cut)).otherwise(text)
     return scan(docs).select(*[clean.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 

@@ -1,11 +1,12 @@
 """Secret spans against plain Python.  All credentials here are made up for the test."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 from math import log2
 
-from gridloss.llm.secret_scan import ALLOWED, ALLOWED_WORDS, masked, scan
+from gridloss.llm.secret_scan import ALLOWED, ALLOWED_WORDS, masked, scan, secrets
 
 SCHEMA = "doc_id long, text string, spans string, start int"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -74,3 +75,23 @@ def test_allowed_words_hide_only_themselves(spark):
     assert all(key[:20] not in r.text and "[secret]" in r.text for r in rows[:3])
     assert [r.text for r in rows[3:]] == texts[3:]
     assert "example" in rows[0].text and "example" in rows[1].text and "0123456789" in rows[2].text
+
+
+def test_a_text_full_of_secrets(spark):
+    text = " é ".join(f"token=made-up{i:05}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert masked(docs).first().text == " é ".join(["[secret]"] * 20_000)
+
+
+def test_stored_documents(spark, workdir):
+    rows = list(enumerate(texts()))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    names = ["assign", "access", "hex"]
+    for r in secrets(spark, workdir).collect():
+        text = rows[r.doc_id][1] or ""
+        base = sorted(known(text))
+        more = [s for s in by_entropy(text) if not any(b[0] <= s[0] and b[2] >= s[2] for b in base)]
+        line = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[3] == n for s in base) for n in names]
+        assert r.base_sha256 == hashlib.sha256(line(base).encode()).hexdigest()
+        assert r.spans == line(sorted(base + more))
