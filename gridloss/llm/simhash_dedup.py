@@ -1,8 +1,9 @@
-"""Near-duplicate documents by SimHash fingerprints in vantage-point trees."""
+"""Near-duplicate documents by SimHash fingerprints, compared where ranges of their bits agree or nearly do."""
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -54,16 +55,37 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return rows.mapInArrow(scan, f"doc_id {kind}, text_hash long, n_bytes int, fingerprint long")
 
 
-def segments(max_bits: int, parts: int | None = None) -> tuple[list[tuple[int, int]], int]:
-    """Bit ranges (shift, width) that each get a tree, and the search radius within them.
+def bit_ranges(max_bits: int, parts: int, joined: int = 1) -> tuple[list[tuple[tuple[int, int], ...]], int]:
+    """The bit ranges (shift, width) that each tree looks at, and the search radius within them.
 
-    Fingerprints at most ``max_bits`` apart differ by at most ``max_bits // parts``
-    bits in one of ``parts`` ranges, so searching each range with that small
-    radius finds all pairs.  By default there are enough parts for radius 0.
+    The bits are cut into ``parts`` ranges, and each choice of ``joined`` of them gets a
+    tree.  However ``max_bits`` differing bits are spread, some choice holds no more of
+    them than if they were spread evenly, so searching every tree with that radius finds all pairs.
     """
-    parts = parts or max_bits + 1
     edges = [64 * i // parts for i in range(parts + 1)]
-    return [(a, b - a) for a, b in pairwise(edges)], max_bits // parts
+    each, more = divmod(max_bits, parts)
+    ranges = [(a, b - a) for a, b in pairwise(edges)]
+    return list(combinations(ranges, joined)), each * joined + max(0, joined + more - parts)
+
+
+def ranges_for(count: int, max_bits: int, comparisons: int = 16) -> tuple[int, int]:
+    """``parts`` and ``joined`` that give radius 0 and, for evenly spread fingerprints, at most so many comparisons each.
+
+    Larger tables join more ranges: each tree then tells more values apart, and there are more trees (at most 256).
+    """
+    joined = 1
+    trees = lambda joined: comb(max_bits + joined, joined)
+    while trees(joined) * count > comparisons * 2 ** (64 * joined / (max_bits + joined)) and trees(joined + 1) <= 256:
+        joined += 1
+    return max_bits + joined, joined
+
+
+def vantage_points(nodes: np.ndarray, level: int, width: int, seed: int) -> np.ndarray:
+    """The vantage points of some nodes of one level: bits that look random but are the same everywhere."""
+    mixed = nodes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64((seed << 8) + level + 1)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return mixed >> np.uint64(64 - width)
 
 
 def vantage_leaves(values: np.ndarray, width: int, radius: int, depth: int, seed: int = 0):
@@ -74,10 +96,9 @@ def vantage_leaves(values: np.ndarray, width: int, radius: int, depth: int, seed
     bound can't exclude: those beyond a boundary within ``radius``.  Returns, for
     each visit, the value's index, the leaf, and whether the value is stored there.
     """
-    points = np.random.default_rng(seed).integers(0, 1 << width, size=(depth, 1 << max(0, depth - 1)), dtype=np.uint64)
     index, leaf, home = np.arange(len(values)), np.zeros(len(values), np.int64), np.ones(len(values), bool)
     for level in range(depth):
-        far = np.bitwise_count(values[index] ^ points[level][leaf]).astype(np.int64)
+        far = np.bitwise_count(values[index] ^ vantage_points(leaf, level, width, seed)).astype(np.int64)
         middle = width // 2
         left, right = far - radius <= middle, far + radius > middle
         index = np.concatenate((index[left], index[right]))
@@ -86,6 +107,22 @@ def vantage_leaves(values: np.ndarray, width: int, radius: int, depth: int, seed
     return index, leaf, home
 
 
+def tree_visits(values: np.ndarray, trees: list[tuple[tuple[int, int], ...]], radius: int, depth: int):
+    """For each tree: the key of each leaf visited, the value's index, and whether it is stored there.
+
+    Within radius 0 only equal values match, so each value then has a leaf to itself.
+    """
+    for tree, ranges in enumerate(trees):
+        part, width = np.zeros(len(values), np.uint64), 0
+        for shift, size in ranges:
+            part |= ((values >> np.uint64(shift)) & np.uint64((1 << size) - 1)) << np.uint64(width)
+            width += size
+        index, leaf, home = np.arange(len(values)), part, np.ones(len(values), bool)
+        if radius:
+            index, leaf, home = vantage_leaves(part, width, radius, depth, tree)
+        yield (leaf.astype(np.uint64) ^ np.uint64(tree << 56)).view(np.int64), index, home
+
+
 def near_pairs(stored: np.ndarray, queries: np.ndarray, max_bits: int, tile: int = 1024):
     """Index arrays of the pairs at most ``max_bits`` apart, a tile at a time."""
     for a in range(0, len(stored), tile):
@@ -95,22 +132,25 @@ def near_pairs(stored: np.ndarray, queries: np.ndarray, max_bits: int, tile: int
             yield left + a, right + b
 
 
-def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, leaf_rows: int = 20_000, depth: int = 12) -> DataFrame:
+def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, leaf_rows: int = 20_000, depth: int | None = None) -> DataFrame:
     """Links (``left``, ``right``) that connect all distinct ``fingerprint`` s at most ``max_bits`` apart.
 
+    By default the trees and their leaves grow in number with the table (``ranges_for``);
+    ``parts`` sets the number of bit ranges instead, each with a tree; fewer than
+    ``max_bits + 1`` need a search radius, and ``depth`` levels of vantage points.
     Each leaf of each tree is compared by itself.  A leaf with more than
     ``leaf_rows`` rows is dealt over a grid of blocks, so no task holds it whole.
     A task returns a spanning forest of the pairs it finds, not the pairs.
     """
-    ranges, radius = segments(max_bits, parts)
+    count = values.count()
+    trees, radius = bit_ranges(max_bits, parts) if parts else bit_ranges(max_bits, *ranges_for(count, max_bits))
+    levels = min(depth or count.bit_length(), 48)
 
     def route(batches):
         for batch in batches:
             every = batch.column("fingerprint").to_numpy().view(np.uint64)
-            for tree, (shift, width) in enumerate(ranges):
-                part = (every >> np.uint64(shift)) & np.uint64((1 << width) - 1)
-                index, leaf, home = vantage_leaves(part, width, radius, depth, tree)
-                columns = (leaf + (tree << 40), every[index].view(np.int64), home)
+            for keys, index, home in tree_visits(every, trees, radius, levels):
+                columns = (keys, every[index].view(np.int64), home)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "fingerprint", "stored"])
 
     visits = values.mapInArrow(route, "key long, fingerprint long, stored boolean").withColumn("asks", F.lit(True))

@@ -8,7 +8,16 @@ import pytest
 import xxhash
 
 from gridloss.llm.components import connected_components
-from gridloss.llm.simhash_dedup import fingerprint, near_duplicates, near_links, one_of_each
+from gridloss.llm.simhash_dedup import (
+    bit_ranges,
+    fingerprint,
+    near_duplicates,
+    near_links,
+    one_of_each,
+    ranges_for,
+    simhash_groups,
+    tree_visits,
+)
 
 SCHEMA = "doc_id long, text string, fingerprint string, text_hash int"
 
@@ -38,7 +47,7 @@ def test_fingerprint(text):
     assert fingerprint((text or "").encode()) == slow_fingerprint(text)
 
 
-@pytest.mark.parametrize("parts, leaf_rows, depth", [(None, 20_000, 12), (3, 20_000, 5), (1, 50, 3), (None, 30, 2)])
+@pytest.mark.parametrize("parts, leaf_rows, depth", [(None, 20_000, None), (3, 20_000, 5), (1, 50, 3), (None, 30, 2)])
 def test_links_connect_exactly_the_near_fingerprints(spark, parts, leaf_rows, depth):
     r = random.Random(3)
     values = {0, (1 << 64) - 1}
@@ -55,6 +64,35 @@ def test_links_connect_exactly_the_near_fingerprints(spark, parts, leaf_rows, de
     assert {v: found.get(v, v) for v in values} == slow_groups(pairs, values)
 
 
+@pytest.mark.parametrize("joined", [1, 2, 3, 4])
+def test_some_tree_sees_near_fingerprints_as_equal(joined):
+    rng = np.random.default_rng(joined)
+    trees, radius = bit_ranges(4, 4 + joined, joined)
+    values = rng.integers(0, 1 << 64, 2000, np.uint64)
+    other = values.copy()
+    for _ in range(4):
+        other ^= np.uint64(1) << rng.integers(0, 64, 2000, np.uint64)
+    a, b = (tree_visits(v, trees, radius, 0) for v in (values, other))
+    assert radius == 0 and np.any([x[0][np.argsort(x[1])] == y[0][np.argsort(y[1])] for x, y in zip(a, b, strict=True)], 0).all()
+
+
+def test_comparisons_do_not_grow_with_the_table():
+    for count in (5_000, 20_000, 80_000, 320_000):
+        values = np.random.default_rng(1).integers(0, 1 << 64, count, np.uint64)
+        trees, radius = bit_ranges(4, *ranges_for(count, 4))
+        met = sum((np.unique(keys, return_counts=True)[1] ** 2).sum() - count for keys, *_ in tree_visits(values, trees, radius, 0))
+        assert met / count < 18
+    parts, joined = ranges_for(10**10, 4)
+    assert joined > 3 and len(bit_ranges(4, parts, joined)[0]) < 250
+
+
+def test_stored_documents(spark, workdir):
+    texts = ["One two three four five", "one TWO three four five", "", None, "something else"]
+    spark.createDataFrame(list(enumerate(texts, 10)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = sorted(tuple(r) for r in simhash_groups(spark, workdir).collect())
+    assert got == [(i, f"{slow_fingerprint(t):016x}", g) for i, t, g in zip(range(10, 15), texts, [10, 10, 12, 12, 14], strict=True)]
+
+
 def test_documents_in_groups(spark):
     r = random.Random(5)
     rows = [(0, None), (7, ""), (3, " "), (None, "no id"), (None, "no id"), (9, "b a")]
