@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +32,7 @@ def cells(vectors: np.ndarray, table: int, scale: float, probes: int) -> np.ndar
     away = places - points / 2
     towards = np.concatenate((away[:, :8] @ steps.T, away[:, 8:] @ steps.T), 1)
     best = np.argpartition(-towards, probes, axis=1)[:, :probes]
-    home = points.astype(np.int64) @ _MIX[:16] + _MIX[16] * (table * 10_007 + vectors.shape[1])
+    home = points.astype(np.int64) @ _MIX[:16] + _MIX[16:] * (table * 10_007 + vectors.shape[1])
     moves = np.concatenate((steps.astype(np.int64) @ _MIX[:8], steps.astype(np.int64) @ _MIX[8:16]))
     return np.concatenate((home[:, None], home[:, None] + moves[best]), 1)
 

@@ -40,7 +40,8 @@ def adaptive_scan(stored: np.ndarray, query: np.ndarray, k: int, doubt: float =
 
     The first rows set a limit.  For the others the squared distance over the columns
     seen so far estimates the whole; a row is abandoned once the hypothesis that it
-    lies within the limit is rejected, with ``doubt`` standard errors to spare.
+    lies within the limit is rejected, with ``doubt`` standard errors to spare.  Without
+    end (``inf``), only whole distances decide.
     """
     size = len(query)
     first = min(len(stored), max(4 * k, 64))
@@ -53,7 +54,7 @@ def adaptive_scan(stored: np.ndarray, query: np.ndarray, k: int, doubt: float =
     for at in range(0, size, STEP):
         seen = min(at + STEP, size)
         part += ((stored[alive, at:seen] - query[at:seen]) ** 2).sum(1)
-        bound = limit * seen / size * (1 + doubt / np.sqrt(seen)) ** 2 if seen < size else limit * (1 + 1e-5) + 1e-9
+        bound = (limit + 1e-9) * seen / size * (1 + doubt / np.sqrt(seen)) ** 2 if seen < size else limit * (1 + 1e-5) + 1e-9
         near = part <= bound
         alive, part = alive[near], part[near]
     return np.concatenate((np.flatnonzero(whole <= limit * (1 + 1e-5) + 1e-9), alive))
@@ -68,7 +69,13 @@ def distinct(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def search(
-    vectors: DataFrame, queries: DataFrame, k: int = 5, sample_rows: int = 20_000, probed: float = 0.8, list_rows: int = 20_000
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    sample_rows: int = 20_000,
+    probed: float = 0.8,
+    list_rows: int = 20_000,
+    doubt: float = 2.1,
 ) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, other than the query's own row.
 
@@ -76,7 +83,8 @@ def search(
     repeats counts once.  Centres are fitted to at most
     ``sample_rows`` vectors, chosen by a hash; every vector is indexed.  A query visits
     the share ``probed`` of the lists, nearest first, and more if those hold too few
-    rows.  A list with more than ``list_rows`` rows is searched in blocks.  Vectors
+    rows.  In a list, vectors are abandoned early with ``doubt`` (see ``adaptive_scan``).
+    With ``probed=1`` and ``doubt=inf`` the result is exact.  A list with more than ``list_rows`` rows is searched in blocks.  Vectors
     without a direction take no part; others are compared with those of their length.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the cosine in
@@ -142,7 +150,7 @@ def search(
                 wanted = units(wanted)
                 fast, queries_ = (stored @ turn).astype("f4"), (wanted @ turn).astype("f4")
                 for i, q in enumerate(asking.tolist()):
-                    near = adaptive_scan(fast, queries_[i], k + 1)  # one more for the query's own row
+                    near = adaptive_scan(fast, queries_[i], k + 1, doubt)  # one more for the query's own row
                     near = near[ids[have[near]] != ids[q]]
                     score = (stored[near] * wanted[i]).sum(1)
                     best = np.lexsort((ids[have[near]], -score))[:k]

@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from gridloss.llm.embedding_dedup import near_duplicates
+from gridloss.llm.embedding_dedup import cells, near_duplicates
 from gridloss.llm.lattice import nearest, shortest
-from gridloss.llm.nearest_vectors import search
+from gridloss.llm.nearest_vectors import nearest_embeddings, search
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links int"
 
@@ -53,22 +53,23 @@ def test_groups(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
 
 
-@pytest.mark.parametrize("list_rows", [20_000, 40])
-def test_neighbours(spark, list_rows):
+@pytest.mark.parametrize("list_rows, doubt, least", [(20_000, 2.1, 0.95), (40, 2.1, 0.95), (20_000, np.inf, 1), (40, np.inf, 1)])
+def test_neighbours(spark, list_rows, doubt, least):
     data = rows()
     table = spark.createDataFrame(data, SCHEMA).repartition(3)
     score = cosines(data)
     got = {}
-    for r in search(table, table.where("vec_id % 3 = 0 or vec_id > 330"), probed=1.0, list_rows=list_rows).collect():
+    for r in search(table, table.where("vec_id % 3 = 0 or vec_id > 330"), probed=1.0, list_rows=list_rows, doubt=doubt).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
     right = total = 0
     for i in [i for i in range(len(data)) if (i % 3 == 0 or i > 330) and score[i].max() > -2]:
         best = [j for j in np.lexsort((np.arange(len(data)), -score[i].round(12))).tolist() if score[i, j] > -2][:5]
         assert sorted(got[i]) == list(range(1, len(best) + 1))
         assert all(abs(s - score[i, j]) < 1e-12 for j, s in got[i].values())
-        right += len({j for j, _ in got[i].values()} & set(best))
+        lowest = score[i, best[-1]] - 1e-12  # copies tie, whichever of them are named
+        right += sum(s >= lowest for _, s in got[i].values())
         total += len(best)
-    assert right >= 0.95 * total and len(got) > 100
+    assert right >= least * total and len(got) > 100
     assert search(table.limit(0), table).count() == near_duplicates(table.limit(0)).count() == 0
 
 
@@ -82,3 +83,30 @@ def test_repeated_rows_count_once(spark, sample_rows):
     assert sorted(got) == list(range(30))
     assert all(sorted(rank for rank, _ in x) == [1, 2, 3, 4, 5] and len({j for _, j in x}) == 5 for x in got.values())
     assert sum(len({j for _, j in x} & set(np.argsort(-score[i])[:5].tolist())) for i, x in got.items()) >= 0.95 * 150
+
+
+@pytest.mark.parametrize("size", [16, 64, 768])
+def test_close_vectors_meet_in_some_cell(size):
+    rng = np.random.default_rng(size)
+    a, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, size)))
+    other -= (a * other).sum(1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    for cosine, least in ((0.9, 0.985), (0.95, 0.999)):
+        b, met = cosine * a + np.sqrt(1 - cosine**2) * other, np.zeros(4000, bool)
+        for table in range(6):
+            x, y = (cells(v, table, 3.2, 8) for v in (a, b))
+            met |= (x == y[:, :1]).any(1) | (y == x[:, :1]).any(1)
+        assert met.mean() >= least
+
+
+def test_neighbours_found_by_default(spark, workdir):
+    rng = np.random.default_rng(4)
+    data = np.repeat(rng.normal(size=(60, 32)), 50, 0) + rng.normal(size=(3000, 32))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>").write.parquet(f"{workdir}/embeddings.parquet")
+    got = {}
+    for r in nearest_embeddings(spark, workdir).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(got) == list(range(0, 3000, 50)) and all(len(v) == 5 for v in got.values())
+    best = {i: set(np.argsort(-np.where(np.arange(3000) == i, -2, data @ data[i]))[:5].tolist()) for i in got}
+    assert sum(len(got[i] & best[i]) for i in got) >= 0.9 * 5 * len(got)
