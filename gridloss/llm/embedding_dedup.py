@@ -14,6 +14,9 @@ from gridloss.llm.lattice import nearest, shortest
 from gridloss.llm.repeats import whole_groups
 from gridloss.llm.vectors import matrices, units, usable
 
+#: Lattice scales, with the tables that over 99% of pairs at a cosine of 0.9 need to meet in
+#: some cell, and the chance that two unrelated vectors meet in one table; both measured.
+LATTICES = ((3.2, 6, 4.7e-3), (3.6, 9, 6.5e-4), (4.0, 12, 1.3e-4), (4.5, 18, 2.4e-5), (5.0, 28, 5.6e-6), (5.6, 56, 1.5e-6))
 _MIX = np.random.default_rng(8).integers(-(1 << 62), 1 << 62, 17) * 2 + 1
 
 
@@ -37,6 +40,17 @@ def cells(vectors: np.ndarray, table: int, scale: float, probes: int) -> np.ndar
     return np.concatenate((home[:, None], home[:, None] + moves[best]), 1)
 
 
+def work(rows: int, lattice: tuple[float, int, float], probes: int = 8, visit: int = 1000) -> float:
+    """Estimated comparisons for each of ``rows`` vectors; sending one to a cell costs as much as ``visit``."""
+    _, tables, chance = lattice
+    return tables * ((probes + 1) * visit + rows * chance)
+
+
+def lattice_for(rows: int) -> tuple[float, int]:
+    """Scale and tables with the least work.  Larger tables get finer cells, so that cells don't fill up."""
+    return min(LATTICES, key=lambda lattice: work(rows, lattice))[:2]
+
+
 def _codes(vectors: np.ndarray) -> list[bytes]:
     """Each vector in a byte per component, led by its scale and by the length of what that loses."""
     scale = np.abs(vectors).max(1, keepdims=True) / 127
@@ -52,13 +66,15 @@ def _decoded(codes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return raw[:, 8:].view(np.int8) * heads[:, :1], heads[:, 1]
 
 
-def near_vectors(vectors: DataFrame, least: float, tables: int = 6, scale: float = 3.2, probes: int = 8, cell_rows: int = 10_000) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float, lattice: tuple[float, int] | None = None, probes: int = 8, cell_rows: int = 10_000) -> DataFrame:
     """Pairs (``left`` < ``right``) of ``node`` s whose ``embedding`` s have a cosine of ``least`` or more.
 
     Vectors meet in lattice cells as short codes.  Pairs that the codes can't rule
     out are then measured on the original vectors, so none below ``least`` is returned.
-    With these parameters over 99% of pairs at a cosine of 0.9 meet, and nearly all closer ones.
+    ``lattice`` is a scale and a number of tables, by default what suits the number of
+    vectors (``lattice_for``): over 99% of pairs at a cosine of 0.9 meet, and nearly all closer ones.
     """
+    scale, tables = lattice or lattice_for(vectors.count())
 
     def route(batches):
         for batch in batches:

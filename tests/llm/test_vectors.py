@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gridloss.llm.embedding_dedup import cells, near_duplicates
+from gridloss.llm.embedding_dedup import LATTICES, cells, lattice_for, near_duplicates, near_vectors, work
 from gridloss.llm.lattice import nearest, shortest
 from gridloss.llm.nearest_vectors import nearest_embeddings, search
 
@@ -85,18 +85,49 @@ def test_repeated_rows_count_once(spark, sample_rows):
     assert sum(len({j for _, j in x} & set(np.argsort(-score[i])[:5].tolist())) for i, x in got.items()) >= 0.95 * 150
 
 
-@pytest.mark.parametrize("size", [16, 64, 768])
-def test_close_vectors_meet_in_some_cell(size):
+def met_pairs(size, cosine, scale, tables, count=1500):
+    """Share of made-up pairs at this cosine that meet in some cell."""
     rng = np.random.default_rng(size)
-    a, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 4000, size)))
+    a, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, count, size)))
     other -= (a * other).sum(1, keepdims=True) * a
     other /= np.linalg.norm(other, axis=1, keepdims=True)
+    b, met = cosine * a + np.sqrt(1 - cosine**2) * other, np.zeros(count, bool)
+    for table in range(tables):
+        x, y = (cells(v, table, scale, 8) for v in (a, b))
+        met |= (x == y[:, :1]).any(1) | (y == x[:, :1]).any(1)
+    return met.mean()
+
+
+@pytest.mark.parametrize("size", [16, 64, 768])
+def test_close_vectors_meet_in_some_cell(size):
     for cosine, least in ((0.9, 0.985), (0.95, 0.999)):
-        b, met = cosine * a + np.sqrt(1 - cosine**2) * other, np.zeros(4000, bool)
-        for table in range(6):
-            x, y = (cells(v, table, 3.2, 8) for v in (a, b))
-            met |= (x == y[:, :1]).any(1) | (y == x[:, :1]).any(1)
-        assert met.mean() >= least
+        assert met_pairs(size, cosine, 3.2, 6, 4000) >= least
+
+
+@pytest.mark.parametrize("scale, tables, chance", LATTICES)
+def test_finer_cells_find_as_much_and_mix_less(scale, tables, chance):
+    assert met_pairs(64, 0.9, scale, tables) >= 0.985
+    keys = cells(np.random.default_rng(1).normal(size=(6000, 64)) / 8, 0, scale, 8)  # about length 1
+    home, count = np.unique(keys[:, 0], return_counts=True)
+    place = np.minimum(np.searchsorted(home, keys), len(home) - 1)
+    meetings = np.where(home[place] == keys, count[place], 0).sum() - len(keys)
+    assert meetings <= 1.5 * chance * len(keys) ** 2
+
+
+def test_work_for_a_vector_hardly_grows_with_the_table():
+    lattices = {rows: next(x for x in LATTICES if x[:2] == lattice_for(rows)) for rows in (5_000, 80_000, 10**7, 10**9)}
+    cost = [work(rows, lattice) for rows, lattice in lattices.items()]
+    assert cost[1] < 2 * cost[0] and cost[-1] < 12 * cost[0]
+    assert lattices[80_000][0] < lattices[10**7][0] < lattices[10**9][0]
+
+
+def test_finer_cells_link_the_same_vectors(spark):
+    data = [(i, v) for i, v, *_ in rows()[:270]]
+    table = spark.createDataFrame(data, "node long, embedding array<float>")
+    expected = {(i, j) for i, j in np.argwhere(cosines(data) >= 0.9).tolist() if i < j}
+    for lattice in ((3.2, 6), (4.0, 14)):
+        found = {tuple(r) for r in near_vectors(table, 0.9, lattice).collect()}
+        assert found <= expected and len(found) >= 0.98 * len(expected) > 50
 
 
 def test_neighbours_found_by_default(spark, workdir):
