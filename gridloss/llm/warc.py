@@ -61,13 +61,14 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def write_archives(pages: DataFrame, path: str, date: str, least: int = 100, dictionary_bytes: int = 1 << 15) -> None:
+def write_archives(pages: DataFrame, path: str, date: str, least: int = 100, dictionary_bytes: int = 1 << 15, archive_bytes: int = 1 << 27) -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``) to new archives at ``path``.
 
     Of equal payloads with at least ``least`` bytes, the row with the smallest id is
     the response and the others revisit it; smaller payloads are all responses.  Rows
-    that repeat that smallest id are responses too.  A null ``html`` is empty.  Each
-    task writes one archive, whose dictionary is trained on its first records.
+    that repeat that smallest id are responses too.  A null ``html`` is empty.  A task
+    begins a new archive once one has ``archive_bytes``, so that each fits into a
+    reader's memory; an archive's dictionary is trained on its first records.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns(
@@ -83,20 +84,26 @@ def write_archives(pages: DataFrame, path: str, date: str, least: int = 100, dic
     )
 
     def compress(batches: Iterator[pa.RecordBatch]):
-        compressor = None
+        compressor, archive, place, size = None, 0, 0, 0
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 records = [_record(page, date) for page in batch.slice(begin, 256).to_pylist()]
+                if size >= archive_bytes:
+                    compressor, archive, size = None, archive + 1, 0
                 frames = []
                 if compressor is None:
                     raw = _dictionary([r[: 1 << 14] for r in records], dictionary_bytes)
                     compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(raw), write_checksum=True)
                     frames.append(struct.pack("<II", DICTIONARY_MAGIC, len(raw)) + raw)
                 frames += [compressor.compress(r) for r in records]
-                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
-
-    frames = rows.mapInArrow(compress, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+                size += sum(map(len, frames))
+                places = pa.array(range(place, place + len(frames)), pa.int64())
+                place += len(frames)
+                yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary()), pa.array([archive] * len(frames), pa.int32()), places], ["frame", "archive", "place"])
+
+    frames = rows.mapInArrow(compress, "frame binary, archive int, place long")
+    frames = frames.sortWithinPartitions("archive", "place").select(F.col("frame").cast("string"), "archive")
+    frames.write.partitionBy("archive").option("lineSep", SEPARATOR).text(path)
 
 
 def _frames(archive: bytes) -> Iterator[bytes]:

@@ -36,6 +36,17 @@ def test_pages_come_back(spark, workdir, partitions):
     assert {x.fault for x in got} == {None}
 
 
+def test_archives_are_bounded(spark, workdir):
+    r = random.Random(5)
+    rows = [(i, f"u{i}", "".join(r.choices("abcdefgh", k=900)), "", 0) for i in range(6000)]
+    pages = spark.createDataFrame(rows, SCHEMA).coalesce(2)
+    write_archives(pages, f"{workdir}/a", DATE, archive_bytes=1 << 18)
+    sizes = [f.length for f in spark.read.format("binaryFile").load(f"{workdir}/a").select("length").collect()]
+    assert len(sizes) > 6 and max(sizes) < (1 << 18) + 256 * 1000 + (1 << 15)
+    got = read_archives(spark, f"{workdir}/a").collect()
+    assert sorted((x.page_id, bytes(x.payload).decode(), x.fault) for x in got) == [(i, h, None) for i, _, h, *_ in rows]
+
+
 def test_no_pages(spark, workdir):
     write_archives(spark.createDataFrame([], SCHEMA), f"{workdir}/a", DATE)
     assert read_archives(spark, f"{workdir}/a").count() == 0
