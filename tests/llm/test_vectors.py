@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from gridloss.llm.embedding_dedup import LATTICES, cells, lattice_for, near_duplicates, near_vectors, work
+from gridloss.llm.embedding_dedup import LATTICES, cells, lattice_for, link_counts, near_duplicates, work
 from gridloss.llm.lattice import nearest, shortest
 from gridloss.llm.nearest_vectors import nearest_embeddings, search
 
@@ -121,13 +121,25 @@ def test_work_for_a_vector_hardly_grows_with_the_table():
     assert lattices[80_000][0] < lattices[10**7][0] < lattices[10**9][0]
 
 
-def test_finer_cells_link_the_same_vectors(spark):
-    data = [(i, v) for i, v, *_ in rows()[:270]]
-    table = spark.createDataFrame(data, "node long, embedding array<float>")
-    expected = {(i, j) for i, j in np.argwhere(cosines(data) >= 0.9).tolist() if i < j}
-    for lattice in ((3.2, 6), (4.0, 14)):
-        found = {tuple(r) for r in near_vectors(table, 0.9, lattice).collect()}
-        assert found <= expected and len(found) >= 0.98 * len(expected) > 50
+@pytest.mark.parametrize("lattice, cell_rows", [((3.2, 6), 10_000), ((3.2, 6), 7), ((4.0, 14), 10_000)])
+def test_each_link_counts_once(spark, lattice, cell_rows):
+    data = rows()[:270]
+    table = spark.createDataFrame([(i, v, 1 + i % 3) for i, v, *_ in data], "node long, embedding array<float>, copies long")
+    link = cosines(data) >= 0.9
+    expected = link @ (1 + np.arange(270) % 3)
+    found = np.zeros(270, int)
+    for r in link_counts(table, 0.9, lattice, cell_rows=cell_rows).collect():
+        found[r.node] += r.links
+    assert (found <= expected).all() and found.sum() >= 0.98 * expected.sum() > 100
+
+
+def test_a_dense_group_gives_few_rows(spark):
+    """The links of 1,500 different near copies are counted, not listed."""
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.1
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "node long, embedding array<double>, copies long")
+    got = link_counts(table, 0.9).collect()
+    assert sum(r.links for r in got) == 1500 * 1499 and len(got) < 1500 * 6 * 9
 
 
 def test_neighbours_found_by_default(spark, workdir):
