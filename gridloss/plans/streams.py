@@ -2,7 +2,8 @@
 
 Each query runs its stream to the end of the available input
 (``availableNow``) with a checkpoint in the job's folder and returns what
-the stream wrote.
+the stream wrote.  Micro-batches are cut by size, not by file, so that a table
+stored as many small files doesn't visit the stream's state once for each.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ def stream_loss_scoring(spark: SparkSession, root: str, store: str | None = None
     model_path = os.path.join(store, "models", "loss_forest")
     if not sinks.exists(spark, model_path):
         fit_loss_model(spark, root, store)
-    loss_scoring.run(spark, root, os.path.join(store, "stream"), model_path)
+    loss_scoring.run(spark, root, os.path.join(store, "stream"), model_path, files_per_trigger=None)
     return loss_scoring.results(spark, os.path.join(store, "stream"))
 
 
 def streamed_loss_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """What streamed loss scoring knows of each row before any trained model: late or not, history, rule score."""
     store = store or run_dir(spark, "loss-history")
-    loss_scoring.run(spark, root, store)
+    loss_scoring.run(spark, root, store, files_per_trigger=None)
     return loss_scoring.history(spark, store)

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from gridloss.sources.sinks import exists
 from gridloss.sources.tables import SCHEMAS, conform
 
+#: Files taken by one micro-batch, in bytes, unless a number of files is given.
+BATCH_BYTES = 1 << 30
+
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``base``, replacing that batch's earlier rows."""
@@ -56,11 +59,14 @@ def latest_batch(spark: SparkSession, base: str, schema: T.StructType, before: i
 
 
 def table_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream of a stored table's files with its declared schema; None takes all files at once."""
+    """A stream of a stored table's files with its declared schema.
+
+    Each micro-batch visits the state of every entity it has rows of, so a backlog is best
+    taken in few of them: None takes files by their size, up to ``BATCH_BYTES`` at once.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return conform(reader.parquet(path), SCHEMAS[name])
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return conform(reader.option(*limit).parquet(path), SCHEMAS[name])
 
 
 def run_available(writer) -> None:

@@ -156,7 +156,7 @@ def _paths(store: str) -> dict[str, str]:
 
 
 def run(spark: SparkSession, root: str, store: str, model_path: str | None = None,
-        readings_path: str | None = None, files_per_trigger: int = 1) -> None:
+        readings_path: str | None = None, files_per_trigger: int | None = 1) -> None:
     """Score every telemetry row available now; call again to continue after a stop.
 
     Without a model, rows are stored with their history and rule scores instead.

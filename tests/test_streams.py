@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -83,6 +84,24 @@ def test_registered_stream_queries_run(spark, sf001, workdir):
     assert streams.stream_hotspots(spark, sf001, store=os.path.join(workdir, "b")).count() > 0
 
 
+@pytest.mark.parametrize(
+    "name, query, output",
+    [
+        ("transformer_readings", streams.streamed_loss_history, "predictions"),
+    ],
+)
+def test_small_files_share_a_batch(spark, sf001, workdir, name, query, output):
+    root = os.path.join(workdir, "in")
+    os.makedirs(root)
+    for table in os.listdir(sf001):
+        if table != f"{name}.parquet":
+            os.symlink(os.path.join(sf001, table), os.path.join(root, table))
+    spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(5).write.parquet(os.path.join(root, f"{name}.parquet"))
+    store = os.path.join(workdir, "out")
+    assert _same(query(spark, root, store), query(spark, sf001, os.path.join(workdir, "one-file")))
+    assert [d for d in os.listdir(os.path.join(store, output)) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_streamed_history_in_any_row_order(spark, sf01, workdir):
     sql = reference_sql("streamed_loss_history")
     assert assert_same(streams.streamed_loss_history(spark, sf01, os.path.join(workdir, "stored")), sql, sf01) > 0
