@@ -27,7 +27,7 @@ def stream_meter_detection(spark: SparkSession, root: str, store: str | None = N
 
 def stream_hotspots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or run_dir(spark, "hotspot-stream")
-    hotspot_stream.run(spark, root, store)
+    hotspot_stream.run(spark, root, store, files_per_trigger=None)
     return hotspot_stream.results(spark, root, store)
 
 

@@ -65,7 +65,7 @@ def process_batch(spark: SparkSession, root: str, store: str, triaged: DataFrame
 
 
 def run(spark: SparkSession, root: str, store: str, reports_path: str | None = None,
-        files_per_trigger: int = 1, as_of: datetime = AS_OF) -> None:
+        files_per_trigger: int | None = 1, as_of: datetime = AS_OF) -> None:
     paths = _paths(store)
     stream = table_stream(
         spark, reports_path or source_path(root, "incident_reports"), "incident_reports",
