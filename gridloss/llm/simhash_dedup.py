@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints, compared where ranges of their bits agree or nearly do."""
+"""Near-duplicate documents by SimHash fingerprints, found with vantage-point trees over ranges of their bits."""
 
 from __future__ import annotations
 
@@ -132,19 +132,28 @@ def near_pairs(stored: np.ndarray, queries: np.ndarray, max_bits: int, tile: int
             yield left + a, right + b
 
 
-def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = None, leaf_rows: int = 20_000, depth: int | None = None) -> DataFrame:
+def search_trees(count: int, max_bits: int = 4, parts: int | None = 3, depth: int | None = None):
+    """The trees for ``count`` fingerprints: their bit ranges, the search radius and the levels of vantage points.
+
+    By default a leaf holds about a thousand values: deeper trees compare less, but a query visits more of their leaves.
+    """
+    trees, radius = bit_ranges(max_bits, parts) if parts else bit_ranges(max_bits, *ranges_for(count, max_bits))
+    return trees, radius, min(max(count.bit_length() - 10, 1) if depth is None else depth, 48)
+
+
+def near_links(values: DataFrame, max_bits: int = 4, parts: int | None = 3, leaf_rows: int = 20_000, depth: int | None = None) -> DataFrame:
     """Links (``left``, ``right``) that connect all distinct ``fingerprint`` s at most ``max_bits`` apart.
 
-    By default the trees and their leaves grow in number with the table (``ranges_for``);
-    ``parts`` sets the number of bit ranges instead, each with a tree; fewer than
-    ``max_bits + 1`` need a search radius, and ``depth`` levels of vantage points.
+    Each of ``parts`` bit ranges has a vantage-point tree of ``depth`` levels (see ``search_trees``).
+    A value is stored in one leaf and sought in every leaf that may hold a near one, so leaves
+    overlap at their boundaries.  With ``max_bits + 1`` ranges or more, or None for as many as suit
+    the table (``ranges_for``), near values agree in a whole range, and equal ranges are all that is compared.
     Each leaf of each tree is compared by itself.  A leaf with more than
     ``leaf_rows`` rows is dealt over a grid of blocks, so no task holds it whole.
     A task returns a spanning forest of the pairs it finds, not the pairs.
     """
     count = values.count()
-    trees, radius = bit_ranges(max_bits, parts) if parts else bit_ranges(max_bits, *ranges_for(count, max_bits))
-    levels = min(depth or count.bit_length(), 48)
+    trees, radius, levels = search_trees(count, max_bits, parts, depth)
 
     def route(batches):
         for batch in batches:

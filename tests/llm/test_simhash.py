@@ -15,6 +15,7 @@ from gridloss.llm.simhash_dedup import (
     near_links,
     one_of_each,
     ranges_for,
+    search_trees,
     simhash_groups,
     tree_visits,
 )
@@ -86,6 +87,26 @@ def test_comparisons_do_not_grow_with_the_table():
     assert joined > 3 and len(bit_ranges(4, parts, joined)[0]) < 250
 
 
+def test_near_fingerprints_meet_in_a_leaf_of_few():
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 1 << 64, 20_000, np.uint64)
+    near = values.copy()
+    for _ in range(4):
+        near ^= np.uint64(1) << rng.integers(0, 64, len(near), np.uint64)
+    trees, radius, depth = search_trees(len(values))
+    assert radius > 0 and depth > 1
+    met, visits, compared = np.zeros(len(values), bool), 0, 0
+    for (keys, index, home), (sought, asking, _) in zip(tree_visits(values, trees, radius, depth), tree_visits(near, trees, radius, depth), strict=True):
+        leaf = np.empty(len(values), np.int64)
+        leaf[index[home]] = keys[home]
+        met[asking[leaf[asking] == sought]] = True
+        sizes = dict(zip(*np.unique(leaf, return_counts=True), strict=True))
+        visits += len(sought)
+        compared += sum(sizes.get(key, 0) for key in sought)
+    assert met.all()
+    assert visits > 2 * len(trees) * len(values) and compared < len(values) ** 2
+
+
 def test_stored_documents(spark, workdir):
     texts = ["One two three four five", "one TWO three four five", "", None, "something else"]
     spark.createDataFrame(list(enumerate(texts, 10)), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
