@@ -21,7 +21,7 @@ from gridloss.streaming import loss_scoring, meter_detection
 
 def stream_meter_detection(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     store = store or run_dir(spark, "meter-stream")
-    meter_detection.run(spark, root, store)
+    meter_detection.run(spark, root, store, files_per_trigger=None)
     return meter_detection.results(spark, root, store)
 
 

@@ -89,6 +89,7 @@ def test_registered_stream_queries_run(spark, sf001, workdir):
     [
         ("transformer_readings", streams.streamed_loss_history, "predictions"),
         ("incident_reports", streams.stream_hotspots, "hotspots"),
+        ("reading_posts", streams.stream_meter_detection, "accepted"),
     ],
 )
 def test_small_files_share_a_batch(spark, sf001, workdir, name, query, output):
