@@ -124,3 +124,8 @@ def test_meter_isolation_forest(spark, sf01, workdir):
 @pytest.mark.parametrize("name", ["class_weights", "impute_mean", "standardize_features", "select_features"])
 def test_preparation_matches_reference_sql(spark, sf01, name):
     assert_same(getattr(models, name)(spark, sf01), reference_sql(name), sf01, tol=1e-7)
+
+
+def test_model_inputs_are_computed_once(spark, sf001):
+    for query in (models.impute_mean, models.standardize_features):
+        assert "Window" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
