@@ -1,6 +1,9 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from gridloss.operators import meters as mo
 from gridloss.operators import ml
 from gridloss.plans import models
 from tests.oracle import assert_same, reference_sql
@@ -129,3 +132,10 @@ def test_preparation_matches_reference_sql(spark, sf01, name):
 def test_model_inputs_are_computed_once(spark, sf001):
     for query in (models.impute_mean, models.standardize_features):
         assert "Window" not in query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_stores_only_what_is_read(spark, sf001, workdir):
+    rows = models.meter_training_rows(spark, sf001, workdir)
+    assert set(rows.columns) == {*models.METER_KEY, *ml.METER_ADVANCED, "label", "split"}
+    stored = [d for d in os.listdir(workdir) if d.startswith("meter_features")]
+    assert set(spark.read.parquet(os.path.join(workdir, stored[0])).columns) == {*models.METER_KEY, *ml.METER_ADVANCED, *mo.FINDING_INPUTS}
