@@ -139,3 +139,12 @@ def test_training_stores_only_what_is_read(spark, sf001, workdir):
     assert set(rows.columns) == {*models.METER_KEY, *ml.METER_ADVANCED, "label", "split"}
     stored = [d for d in os.listdir(workdir) if d.startswith("meter_features")]
     assert set(spark.read.parquet(os.path.join(workdir, stored[0])).columns) == {*models.METER_KEY, *ml.METER_ADVANCED, *mo.FINDING_INPUTS}
+
+
+def test_report_scores_test_rows_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ml, "print_report", lambda title, report, matrix, importances: seen.append(matrix))
+    pairs = spark.createDataFrame([(1, 1), (1, 0), (0, 0), (0, 0)], "label int, pred int")
+    models._report(spark, "made up", pairs, "label", "pred", models._binary_classes(spark))
+    assert sorted(map(tuple, seen[0].collect())) == [(0, 0, 2), (0, 1, 0), (1, 0, 1), (1, 1, 1)]
+    assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
