@@ -19,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,6 +28,7 @@ from gridloss.config import DAY_ROWS, LOSS_RULE, WEEK_ROWS
 from gridloss.functions import rules
 from gridloss.functions.calendar import calendar_columns
 from gridloss.operators import ml
+from gridloss.operators.forest import ForestModel
 from gridloss.sources.tables import nan_to_null
 from gridloss.streaming.common import (
     read_batches,
@@ -128,7 +128,7 @@ def rule_rows(rows: DataFrame) -> DataFrame:
     return scored.withColumn("model_used", _scorer()).select(*HISTORY_COLUMNS)
 
 
-def score_rows(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def score_rows(rows: DataFrame, model: ForestModel) -> DataFrame:
     """Model scores for rows with full history, the loss rule for the rest.
 
     One pass: model and rule score every row, so the stateful step before it runs once.
@@ -161,7 +161,7 @@ def run(spark: SparkSession, root: str, store: str, model_path: str | None = Non
 
     Without a model, rows are stored with their history and rule scores instead.
     """
-    model = model_path and PipelineModel.load(model_path)  # loaded once for the whole job
+    model = model_path and ForestModel.load(spark, model_path)  # loaded once for the whole job
     paths = _paths(store)
     stream = table_stream(
         spark, readings_path or source_path(root, "transformer_readings"), "transformer_readings",
