@@ -40,7 +40,7 @@ def screen_posts(validated: DataFrame, meters: DataFrame, stored: DataFrame) ->
     known = meters.select("meter_id", F.lit(True).alias("_known"))
     # look up only the posted keys in the stored table: the semi-join keeps the
     # big side streaming and the result is bounded by the number of posts
-    posted = validated.where(F.col("reject_reason").isNull()).select(*KEY).distinct()
+    posted = validated.where(F.col("reject_reason").isNull()).select(*KEY)
     seen = (
         stored.select(*KEY).join(posted, KEY, "left_semi").distinct()
         .withColumn("_stored", F.lit(True))

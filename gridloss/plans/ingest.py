@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridloss.config import AS_OF
 from gridloss.operators import ingest as ig
 from gridloss.operators import meters as mo
-from gridloss.session import run_dir
+from gridloss.session import hashed_lookups, run_dir
 from gridloss.sources import sinks
 from gridloss.sources.records import validate_records as validate
 from gridloss.sources.tables import Tables
@@ -56,7 +56,8 @@ def detect_meter_readings(
     t = Tables(spark, root)
     run = sinks.new_run()
     screened = ig.screen_posts(validate(t.reading_posts, ("body",)), t.meters, stored_readings(spark, root, store))
-    screened = sinks.add_rows(screened, store, "screened_posts", run)
+    with hashed_lookups(spark):
+        screened = sinks.add_rows(screened, store, "screened_posts", run)
     scored = sinks.add_rows(ig.score_accepted(screened.where("reject_reason is null")), store, "detections", run)
     rejects = screened.where("reject_reason is not null").select("post_id", "reject_reason", "body")
     sinks.add_rows(rejects, store, "post_rejects", run)
@@ -72,7 +73,8 @@ def append_readings(spark: SparkSession, root: str, store: str | None = None) ->
     path = os.path.join(store, "meter_readings")
     t = Tables(spark, root)
     new_rows = ig.as_stored_readings(detections(spark, root))
-    sinks.write_snapshot(ig.append_readings(t.meter_readings, new_rows), path)
+    with hashed_lookups(spark):
+        sinks.write_snapshot(ig.append_readings(t.meter_readings, new_rows), path)
     return spark.read.parquet(path)
 
 
