@@ -148,3 +148,25 @@ def test_report_scores_test_rows_once(spark, monkeypatch):
     models._report(spark, "made up", pairs, "label", "pred", models._binary_classes(spark))
     assert sorted(map(tuple, seen[0].collect())) == [(0, 0, 2), (0, 1, 0), (1, 0, 1), (1, 1, 1)]
     assert "Aggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query, first", [("predict_loss", "energy_balance"), ("predict_behavior", "telemetry")])
+def test_scored_features_are_computed_once_and_learnt_from(spark, sf001, workdir, monkeypatch, query, first):
+    stored, write = {}, models.materialize
+
+    def noted(spark, df, store, name):
+        assert name not in stored
+        stored[name] = df
+        return write(spark, df, store, name)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "materialize", noted)
+    monkeypatch.setattr(ml, "fit_forest", stop)
+    with pytest.raises(InterruptedError):
+        getattr(models, query)(spark, sf001, workdir)
+    _, *later = stored.values()
+    assert list(stored)[0] == first and len(later) == 2
+    # all that follows reads stored rows, not the readings once more
+    assert {os.path.basename(f) for df in later for f in df.inputFiles() if sf001 in f} <= {"transformers.parquet"}
